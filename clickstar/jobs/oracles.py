@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for checking them against another engine.
+"""Expected results of the jobs in SQL, for checking them against another engine.
 
 Each ``sql/<job>.sql`` states in plain SQL what the job of that name returns,
 over views named after the source tables.  The size estimate's SQL gives the
@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 APPROXIMATE = ("dimension_size_estimate",)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
