@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,11 +112,17 @@ def apply_loads(
     first, last = loads[0][0], loads[-1][0]
     stamps = _stamp_map(loads)
 
-    for spec in DIMENSIONS:
+    def merge_dimension(spec) -> None:
         existing = star.read(spec.name, before=first)
         added = dimension_additions(existing, batch, spec, null_safe)
         append_load(added.withColumn(LOADED_AT, stamps[F.col(LOAD_ID)]), star.path(spec.name))
 
+    # The five dimension merges are independent: they run as concurrent Spark
+    # jobs, and the fact starts only once all of them are written.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        for done in [pool.submit(merge_dimension, spec) for spec in DIMENSIONS]:
+            done.result()
+
     dims = {spec.name: star.read(spec.name, upto=last) for spec in DIMENSIONS}
     resolved = build_fact(batch, dims, extra=[LOAD_ID])
     multi = len(loads) > 1
