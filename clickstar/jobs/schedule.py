@@ -17,6 +17,7 @@ from clickstar.jobs.common import load_runs, schedule_batches
 from clickstar.jobs.landing import lookback_instant
 from clickstar.operators.fact import LOOKUP_FIELDS
 from clickstar.operators.windows import rank_duplicates
+from clickstar.plans.batches import run_windows
 from clickstar.plans.history import as_of, restore, restore_star
 from clickstar.plans.star import Star, apply_loads, replay_schedule, rows_added, schedule_batches_with_backfill, table_counts
 from clickstar.schemas import BRAND, DIMENSIONS, EVENT, FACT_COLUMNS, FACT_NAME, LOAD_ID, LOADED_AT, USER
@@ -167,3 +168,34 @@ def key_report(star: Star) -> DataFrame:
 def dimension_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key report of the schedule's final dimensions."""
     return key_report(schedule_star(spark, data_dir))
+
+
+def late_events(star: Star, batches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per load: rows landed, rows older than the previous run, and event pairs those late rows add.
+
+    A file may carry events hours to weeks old; this shows how much of each
+    load is late and how often a late event still creates a new event-dimension
+    row.  The run table is joined on ``load_id``; it has one row per run.
+    """
+    windows = run_windows(runs).select(LOAD_ID, "prev_run_at")
+    late = F.col("prev_run_at").isNotNull() & (F.col("event_time") <= F.col("prev_run_at"))
+    per_load = batches.join(windows, LOAD_ID).groupBy(LOAD_ID).agg(
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.count(F.when(late, F.lit(1))).alias("late_rows"),
+    )
+    pairs = star.stored(EVENT.name).join(windows, LOAD_ID).where(late).groupBy(LOAD_ID).agg(
+        F.count(F.lit(1)).alias("late_pairs_added")
+    )
+    out = runs.select(LOAD_ID).join(per_load, LOAD_ID, "left").join(pairs, LOAD_ID, "left")
+    return out.select(
+        LOAD_ID,
+        z("batch_rows").alias("batch_rows"),
+        z("late_rows").alias("late_rows"),
+        z("late_pairs_added").alias("late_pairs_added"),
+    )
+
+
+def late_events_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late events per scheduled load and the event pairs they add to the star."""
+    runs = load_runs(spark, data_dir)
+    return late_events(schedule_star(spark, data_dir), schedule_batches(spark, data_dir), runs)

@@ -171,3 +171,16 @@ def test_empty_batch_is_no_error(spark):
     empty = spark.createDataFrame([], LANDING_SCHEMA)
     assert apply_loads(spark, root, empty.select(*LANDING_COLUMNS, F.lit(1).cast("long").alias(LOAD_ID), F.lit(T1).alias(LOADED_AT))) == []
     assert all(n == 0 for n in _counts(Star(spark, root)).values())
+
+
+def test_late_events_report_is_consistent(spark, sf0001):
+    from clickstar.jobs.schedule import late_events_by_load, schedule_star
+
+    rows = late_events_by_load(spark, sf0001).collect()
+    assert len(rows) == 97
+    assert all(0 <= r["late_rows"] <= r["batch_rows"] for r in rows)
+    assert rows and min(r[LOAD_ID] for r in rows if r["late_rows"] > 0) > 1
+    batches = schedule_batches(spark, sf0001)
+    assert sum(r["batch_rows"] for r in rows) == batches.count()
+    star = schedule_star(spark, sf0001)
+    assert sum(r["late_pairs_added"] for r in rows) <= star.read("dim_event").count()
