@@ -10,7 +10,7 @@ Subpackages:
 * ``sources``   -- CSV reading and writing, typed landing, export-file checks, tables
 * ``functions`` -- column expressions (calendar parts, look-back, CSV fields)
 * ``operators`` -- cleaning, keys, dimensions, lookups, merges, windows, reports
-* ``plans``     -- load assignment, star loads, schedule replay, history, pipeline
+* ``plans``     -- load assignment, star loads, schedule replay, history, scheduled runs
 * ``streaming`` -- file-stream cleaner, ingest and star load
 * ``jobs``      -- ready-made jobs over a folder of source tables
 """

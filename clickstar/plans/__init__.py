@@ -1 +1 @@
-"""Multi-step plans: load assignment, star loads, schedule replay, history, pipeline."""
+"""Multi-step plans: load assignment, star loads, schedule replay, history, scheduled runs."""
