@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.llm.captures import capture_history, write_archives
+from clickstar.llm.decontamination import benchmark_leaks
+from clickstar.llm.katz import score_documents
 from clickstar.llm.line_frequency import line_frequency_verdicts
 from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_documents
+from clickstar.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +42,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read their capture histories back."""
+    folder = scratch_path(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), folder)
+    return capture_history(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "history_range", "place"
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with other numbers, names or units."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document; a tenth of them, by a checksum of the id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(_table(spark, data_dir, "documents"), held_out)
