@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.captures import capture_history, write_archives
+from clickstar.llm.credentials import find_credentials, written
 from clickstar.llm.decontamination import benchmark_leaks
 from clickstar.llm.katz import score_documents
 from clickstar.llm.line_frequency import line_frequency_verdicts
@@ -62,3 +63,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document; a tenth of them, by a checksum of the id, is kept out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_documents(_table(spark, data_dir, "documents"), held_out)
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of known forms and random strings in every document."""
+    return find_credentials(_table(spark, data_dir, "documents")).select(
+        "doc_id", *(F.expr(f"cast(size(filter(known, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(written("known").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"),
+    )
