@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from clickstar.llm.captures import capture_history, write_archives
 from clickstar.llm.credentials import find_credentials, written
 from clickstar.llm.decontamination import benchmark_leaks
+from clickstar.llm.html_text import extract_main_text
 from clickstar.llm.katz import score_documents
 from clickstar.llm.line_frequency import line_frequency_verdicts
 from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_documents
+from clickstar.llm.personal_data import find_personal_data
+from clickstar.llm.site_quality import judge_documents
 from clickstar.session import scratch_path
 
 
@@ -71,3 +74,21 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(F.expr(f"cast(size(filter(known, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(written("known").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document."""
+    return find_personal_data(_table(spark, data_dir, "documents")).select(
+        "doc_id", *(F.expr(f"cast(size(filter(known, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(written("known").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good documents without toxic language, by text and by site."""
+    return judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
