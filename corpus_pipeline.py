@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.llm.decontamination import benchmark_leaks
 from clickstar.llm.line_frequency import drop_lines, line_frequency_verdicts
 from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_documents
+from clickstar.llm.personal_data import mask_personal_data
 from clickstar.session import scratch_path
 
 
@@ -22,7 +24,7 @@ def _with_text(docs: DataFrame, text: F.Column) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with too little text of their own, and boilerplate lines from the rest."""
     verdicts = line_frequency_verdicts(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("removed_lines").alias("_lines"))
-    joined = docs.join(verdicts.dropDuplicates(["_id"]), F.col("doc_id") == F.col("_id"))
+    joined = docs.join(verdicts.dropDuplicates(["_id"]), F.col("doc_id").eqNullSafe(F.col("_id")))
     return _with_text(joined, drop_lines("text", "_lines")).select(docs.columns)
 
 
@@ -31,6 +33,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put the kind of each piece of personal data in its place."""
+    return _with_text(mask_personal_data(docs), F.col("text"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2048 token ids."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -39,6 +52,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality_rules", quality_rules),
     ("near_duplicates", deduplicate),
+    ("decontamination", decontaminate),
+    ("personal_data", mask),
     ("packing", pack),
 ]
 
