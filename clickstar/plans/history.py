@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.plans.star import LOG_NAME, Star
 from clickstar.schemas import LOAD_ID, LOADED_AT, STAR_TABLES
-from clickstar.session import remove_own_path, scratch_path
+from clickstar.sources.tables import replace_table
 
 
 def as_of(table: DataFrame, ts=None, load_id: int | None = None, stamps: bool = False) -> DataFrame:
@@ -36,18 +36,8 @@ def restore(star: Star, name: str, ts=None, load_id: int | None = None) -> DataF
     merge onto the restored rows, and their new keys continue above the
     restored maximum.
     """
-    spark = star.spark
-    copy = scratch_path(spark, f"restore-{name}")
     past = as_of(star.stored(name), ts, load_id, stamps=True)
-    past.write.mode("overwrite").partitionBy(LOAD_ID).parquet(copy)
-    restored = spark.read.schema(star.stored(name).schema).parquet(copy)
-    (
-        restored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(LOAD_ID)
-        .parquet(star.path(name))
-    )
-    remove_own_path(spark, copy)
+    replace_table(past, star.path(name), [LOAD_ID])
     return star.stored(name)
 
 
@@ -56,11 +46,3 @@ def restore_star(star: Star, ts=None, load_id: int | None = None, tables: Iterab
     for name in list(tables) + [LOG_NAME]:
         restore(star, name, ts, load_id)
     return star
-
-
-def restore_copy_then_rank(spark: SparkSession, star: Star, name: str, ts, keys: list[str]) -> DataFrame:
-    """The recovery routine: restore one table to ``ts``, then number its rows per key."""
-    from clickstar.operators.windows import rank_duplicates
-
-    restored = restore(star, name, ts).drop(LOAD_ID, LOADED_AT)
-    return rank_duplicates(restored, keys)

@@ -8,43 +8,46 @@ doubling them and leaves every other load untouched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.schemas import LOAD_ID, LOADED_AT
-from clickstar.session import path_exists
-
-
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p
+from clickstar.session import file_system, move_path, path_exists
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
     """True when the plan of ``df`` scans files at or under ``path``."""
-    target = _normalise(path)
-    try:
-        files = df.inputFiles()
-    except Exception:
-        files = []
-    return any(_normalise(f) == target or _normalise(f).startswith(target + "/") for f in files)
+    fs, folder = file_system(df.sparkSession, path)
+    target = fs.makeQualified(folder).toUri().getPath().rstrip("/")
+    files = (unquote(urlsplit(f).path) for f in df.inputFiles())
+    return any(f == target or f.startswith(target + "/") for f in files)
 
 
 def create_table(df: DataFrame, path: str) -> None:
-    """Create or replace the table at ``path`` with the rows of ``df``.
-
-    Overwriting a folder that the query itself reads would delete its input
-    before reading it, so such a target is refused.
-    """
+    """Create or replace the table at ``path`` with the rows of ``df``; a target that the query reads is refused."""
     if reads_path(df, path):
         raise ValueError(f"refusing to replace {path}: the query reads it")
-    df.write.mode("overwrite").parquet(path)
+    replace_table(df, path)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` beside the table at ``path``, then put it in the table's place.
+
+    Until all rows are written the old table stays as it is. It is then moved to a folder beside the new one,
+    named ``<path>.replaced-<id>``, for the caller to keep or delete.
+    """
+    spark, change = df.sparkSession, uuid.uuid4().hex
+    old, new = path.rstrip("/"), f"{path.rstrip('/')}.new-{change}"
+    df.write.partitionBy(*partition_by).parquet(new)
+    if path_exists(spark, old):
+        move_path(spark, old, f"{old}.replaced-{change}")
+    move_path(spark, new, old)
+    spark.catalog.refreshByPath(old)
 
 
 def append_load(
@@ -59,7 +62,8 @@ def append_load(
 
     With ``load_id`` None the rows must already carry ``load_id`` and ``loaded_at``
     (several loads written at once).  Each load present in the output replaces
-    that load's partition and nothing else.
+    that load's partition and nothing else.  With ``load_id`` the partition is
+    replaced even if there are no rows, so a retry never keeps old ones.
     """
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in (LOAD_ID, LOADED_AT)]
     if load_id is not None:
@@ -72,6 +76,9 @@ def append_load(
         df = df.select(*cols, F.col(LOADED_AT).cast("timestamp_ntz"), F.col(LOAD_ID).cast("long"))
     if sort_within:
         df = df.sortWithinPartitions(LOAD_ID, *sort_within)
+    if load_id is not None:
+        df.drop(LOAD_ID).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_ID}={load_id}")
+        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
