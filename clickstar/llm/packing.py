@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from clickstar.llm.words import texts
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 800_000
 _TEXTS = 256
 _ROWS = 4096
 _PLAIN = regex.compile(r"[\x21-\x7e\xa1-į]+")
@@ -146,10 +146,10 @@ class _WordTokenizer:
         self.pieces: dict[str, bytes] = {}
 
     def ids(self, batch: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in batch]
+        split = [(text if b"<|" in text else text.lower()).split() for text in batch]
         new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > MEMO_WORDS:
-            self.words, self.pieces, new = {}, {}, set().union(*split)
+            self.words, new = {}, set().union(*split)
         self.learn(new)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
@@ -158,13 +158,15 @@ class _WordTokenizer:
         for word in new:
             text = word.decode("utf-8", "replace")
             if _PLAIN.fullmatch(text) and "<|" not in text:
-                plain[word] = self.PIECES.findall(text.lower())
+                plain[word] = [text] if text.isalpha() and text.islower() else self.PIECES.findall(text.lower())
             else:
                 other.append((word, text))
         if unseen := list(set().union(*plain.values()).difference(self.pieces)):
+            if len(self.pieces) > MEMO_WORDS:
+                self.pieces, unseen = {}, list(set().union(*plain.values()))
             ids = np.array(self.encode([" ".join(unseen)])[0], "<u4")
-            parts = np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1)
-            self.pieces.update(zip(unseen, (p.tobytes() for p in parts), strict=True))
+            raw, ends = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
+            self.pieces.update(zip(unseen, (raw[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
         for word, pieces in plain.items():
             self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
         for (word, _), ids in zip(other, self.encode([text for _, text in other]), strict=True):
