@@ -130,9 +130,9 @@ def _similar_sets(docs: DataFrame, sole: DataFrame, width: int, percent: int) ->
     links = cut_lineage(_confirm(likely, sets, percent))
 
     groups = connected_components(links).toDF("id", "component")
-    placed = large.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(split, "key", "left_semi").select("id", "component").distinct()
+    placed = sole.select("id", "bands").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("key"))
+    held = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = placed.join(held.where((F.col("size") > SMALL_BUCKET) & (F.col("low") < F.col("high"))), "key", "left_semi").select("id", "component").distinct()
     return links.union(_confirm(_overlapping(sets.join(apart, "id"), percent), sets, percent))
 
 
