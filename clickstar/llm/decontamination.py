@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.words import MEMO_WORDS, texts, windows
+from clickstar.session import cut_lineage
 
 WIDTH = 5
 #: Words of a window that must not be placeholders.
@@ -46,7 +47,7 @@ def benchmark_leaks(
     that is as short. Rows that repeat an id count as one document.
     """
     known = _template_windows(items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")), None)
-    known = known.groupBy("id", "window").agg(F.min_by(F.struct("place", "slots"), "place").alias("w")).select("id", "window", "w.*")
+    known = cut_lineage(known.groupBy("id", "window").agg(F.min_by(F.struct("place", "slots"), "place").alias("w")).select("id", "window", "w.*"))
     total = known.where("place >= 0").groupBy("id").agg(F.countDistinct("place").alias("n_windows"))
     found = _template_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), _filter(known))
 
@@ -55,7 +56,7 @@ def benchmark_leaks(
         F.col("d.id").alias("doc"), F.col("i.id").alias("item"), F.col("i.place").alias("place"),
         F.expr("d.place - i.place").alias("shift"), F.arrays_zip(F.col("i.slots").alias("of"), F.col("d.slots").alias("by")).alias("slots"),
     )
-    copy = ["doc", "item", "shift"]
+    hits, copy = cut_lineage(hits), ["doc", "item", "shift"]
     filled = hits.select(*copy, F.explode("slots").alias("s")).distinct().groupBy(*copy, "s.of").count().where("count > 1")
     return (
         hits.join(filled.select(*copy).distinct(), copy, "left_anti").groupBy("doc", "item").agg(F.countDistinct("place").alias("n_found"))
