@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import MEMO_WORDS, texts, windows
+from clickstar.llm.words import MEMO_WORDS, pieces, texts, windows_at
 from clickstar.session import cut_lineage
 
 WIDTH = 5
 #: Words of a window that must not be placeholders.
 LITERAL_WORDS = 3
 #: Words that count as a unit after a number.
-UNITS = (
+UNITS = frozenset((
     b"mm cm m km inch inches feet foot yards miles g kg mg ounces pounds lb tons ml l litres liters gallons "
     b"seconds minutes hours days weeks months years euros dollars cents percent degrees apples metres meters"
-).split()
+).split())
 _FILTER_BITS = 26
+#: Text that a task takes at a time.
+_BYTES = 1 << 17
 _CAPITAL, _STOP, _NUMBER, _UNIT, _FLAGS = (np.uint64(x) for x in (1, 2, 4, 8, 15))
 _NUMBER_CODE, _NAME_CODE, _UNIT_CODE = (np.uint64(16 * x) for x in (1, 2, 3))
 _EDGES = re.compile(rb"^[^0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff]+$")
@@ -83,7 +86,10 @@ def _template_windows(source: DataFrame, known: np.ndarray | None) -> DataFrame:
         memo = _Templates()
         bitmap = None if shared is None else shared.value
         for batch in batches:
-            rows = [(key, *w) for key, text in zip(batch.column("id").to_pylist(), texts(batch, "text"), strict=True) for w in memo.windows(text, bitmap)]
+            keys, rows, at = batch.column("id").to_pylist(), [], 0
+            for some in pieces(texts(batch, "text"), _BYTES):
+                rows += [(keys[at + text], *w) for text, *w in memo.windows(some, bitmap)]
+                at += len(some)
             columns = list(zip(*rows, strict=True)) or [()] * 4
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "place", "window", "slots"])
@@ -97,37 +103,50 @@ class _Templates(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        bare = _EDGES.sub(b"", word)
+        bare = word if word.isalpha() else _EDGES.sub(b"", word)
         text = bare.decode("utf-8", "replace")
         code = xxhash.xxh64_intdigest(text.lower()) & ~15 if bare else 0
-        if _DIGITS.fullmatch(bare):
+        if bare and not bare.isalpha() and _DIGITS.fullmatch(bare):
             code = int(_NUMBER_CODE) | 4
         elif bare:
             code |= text[:1].isupper() | (bare.lower() in UNITS) << 3
         self[word] = code = code | (word[-1:] in b".!?:") << 1 if code else 0
         return code
 
-    def windows(self, text: bytes, bitmap: np.ndarray | None) -> Iterator[tuple]:
-        words = text.split()
+    def windows(self, batch: list[bytes], bitmap: np.ndarray | None) -> Iterator[tuple]:
+        """Number of the text, place, code and slot values of each template window of several texts."""
+        split = [text.split() for text in batch]
+        words = list(chain.from_iterable(split))
         codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
         real = np.flatnonzero(codes)
-        codes = codes[real]
+        codes, text = codes[real], np.repeat(np.arange(len(split)), [len(w) for w in split])[real]
         if not codes.size:
             return
+        first = np.flatnonzero(np.diff(text, prepend=-1))
+        size = np.diff(first, append=codes.size)
         before = np.concatenate([np.array([_STOP]), codes[:-1]])
+        before[first] = _STOP
         unit = (codes & _UNIT != 0) & (before & _NUMBER != 0)
         name = (codes & _CAPITAL != 0) & (before & _STOP == 0)
         plain = np.where(unit, _UNIT_CODE, codes & ~_FLAGS)
         fixed = unit | (codes & _NUMBER != 0)
-        for template, slot in ((plain, fixed), (np.where(name, _NAME_CODE, plain), fixed | name))[: 1 + name.any()]:
-            keys = windows(template, WIDTH)
-            slots = np.convolve(slot, np.ones(min(WIDTH, codes.size), int), "valid")
-            use = slots <= WIDTH - LITERAL_WORDS
-            if slot is not fixed:
-                use &= keys != windows(plain, WIDTH)
-            if bitmap is not None:
-                bit = keys >> np.uint64(64 - _FILTER_BITS)
-                use &= (bitmap[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 != 0
-            for at in np.flatnonzero(use).tolist():
-                values = [words[real[at + i]] for i in range(min(WIDTH, codes.size)) if slot[at + i]] if slots[at] else []
-                yield at, int(keys[at].view(np.int64)), [_EDGES.sub(b"", v).decode("utf-8", "replace").lower() for v in values]
+        start, left = np.repeat(first, size), np.repeat(first + size, size) - np.arange(codes.size)
+        for width in range(1, WIDTH + 1):
+            at = np.flatnonzero(left >= width) if width == WIDTH else first[size == width]
+            named = at[_count(name, at, width) > 0]
+            for where, template, slot in ((at, plain, fixed), (named, np.where(name, _NAME_CODE, plain), fixed | name)):
+                where = where[_count(slot, where, width) <= WIDTH - LITERAL_WORDS]
+                keys = windows_at(template, where, width)
+                if bitmap is not None:
+                    bit = keys >> np.uint64(64 - _FILTER_BITS)
+                    held = (bitmap[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 != 0
+                    where, keys = where[held], keys[held]
+                for i, key in zip(where.tolist(), keys.view(np.int64).tolist(), strict=True):
+                    values = [words[real[j]] for j in range(i, i + width) if slot[j]]
+                    yield int(text[i]), i - int(start[i]), key, [_EDGES.sub(b"", v).decode("utf-8", "replace").lower() for v in values]
+
+
+def _count(marks: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """How many of the ``width`` words from each place are marked."""
+    total = np.concatenate([[0], np.cumsum(marks)])
+    return total[at + width] - total[at]

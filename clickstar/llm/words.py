@@ -6,7 +6,7 @@ that rule on UTF-8 text, so a text is handled as its UTF-8 bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,27 @@ def windows(codes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def windows_at(codes: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """The codes that ``windows`` gives the runs of ``width`` words from the places ``at``."""
+    out = np.full(at.size, width, np.uint64)
+    for i in range(width):
+        out = mix(out ^ codes[at + i])
+    return out
+
+
+def pieces(items: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
+    """Texts in lists that end once they hold ``size`` bytes."""
+    some, held = [], 0
+    for item in items:
+        some.append(item)
+        held += len(item)
+        if held >= size:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
     """The column's texts as UTF-8, a null as the empty text."""
     for value in batch.column(column).cast(pa.binary()):
