@@ -38,7 +38,7 @@ from clickstar.schemas import (
     table_schema,
 )
 from clickstar.session import cut_lineage
-from clickstar.sources.tables import append_load, read_table
+from clickstar.sources.tables import append_load, clear_loads, read_table
 
 LOG_NAME = "_loads"
 LOG_SCHEMA = T.StructType(
@@ -110,11 +110,12 @@ def apply_loads(
     if not loads:
         return []
     first, last = loads[0][0], loads[-1][0]
-    stamps = _stamp_map(loads)
+    ids, stamps = [n for n, _, _ in loads], _stamp_map(loads)
 
     def merge_dimension(spec) -> None:
         existing = star.read(spec.name, before=first)
         added = dimension_additions(existing, batch, spec, null_safe)
+        clear_loads(existing, star.path(spec.name), ids)
         append_load(added.withColumn(LOADED_AT, stamps[F.col(LOAD_ID)]), star.path(spec.name))
 
     # The five dimension merges are independent: they run as concurrent Spark
@@ -132,11 +133,12 @@ def apply_loads(
     fact_out = added.withColumn(LOADED_AT, stamps[F.col(LOAD_ID)])
     if multi:
         fact_out = fact_out.repartitionByRange(LOAD_ID, "event_id")
+    clear_loads(star.read(FACT_NAME), star.path(FACT_NAME), ids)
     append_load(fact_out, star.path(FACT_NAME), columns=FACT_COLUMNS)
 
     log = spark.createDataFrame([(rows, at, n) for n, at, rows in loads], LOG_SCHEMA)
     append_load(log, star.path(LOG_NAME), columns=["batch_rows"])
-    return [l[0] for l in loads]
+    return ids
 
 
 def _with_stamps(landing: DataFrame, load_id: int, loaded_at) -> DataFrame:

@@ -33,6 +33,9 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# Raw files are read as text, so that no value is lost before it is checked.
+RAW_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
+
 # Landing: the raw columns without category_code, bound by position.
 LANDING_COLUMNS = (
     "event_time",

@@ -22,15 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.functions.csv_fields import BAD_RECORD, QUOTED_EMPTY, clean_line, parse_fields
-from clickstar.schemas import DEFAULT_BRAND, LANDING_COLUMNS, LANDING_DECIMAL_SCHEMA, LANDING_SCHEMA, NULL_TOKENS, RAW_COLUMNS, TEXT_LIMITS
+from clickstar.functions.typed_text import bind_text
+from clickstar.schemas import DEFAULT_BRAND, LANDING_DECIMAL_SCHEMA, LANDING_SCHEMA, NULL_TOKENS, RAW_COLUMNS
 
 N_FIELDS = len(RAW_COLUMNS)
 _POS = {name: i for i, name in enumerate(RAW_COLUMNS)}
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DEC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?( UTC)?$"
-
 REJECT_REASONS = ("field_count", "bad_number", "bad_time", "too_long")
 
 
@@ -47,14 +44,6 @@ def _field_value(raw: Column) -> Column:
     return F.when(raw.isin(list(NULL_TOKENS)) | (raw == QUOTED_EMPTY) | (raw == ""), F.lit(None)).otherwise(raw)
 
 
-def _time_text(v: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(v, " UTC$", ""), "T", " ")
-
-
-def _parsed_time(v: Column) -> Column:
-    return _time_text(v).try_cast("timestamp_ntz")
-
-
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the raw and cleaned text of each of the nine fields of ``line``.
 
@@ -78,23 +67,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def reject_reason() -> Column:
     """The first reason a split line is rejected, or NULL when it is accepted."""
     bad_count = F.col("__blank") | F.col("__ragged")
-    bad_int = None
-    for name in ("product_id", "category_id", "user_id"):
-        v = F.trim(_value(name))
-        bad = v.isNotNull() & ~(v.rlike(_INT_RE) & v.try_cast("bigint").isNotNull())
-        bad_int = bad if bad_int is None else (bad_int | bad)
-    price = F.trim(_value("price"))
-    bad_number = bad_int | (price.isNotNull() & ~price.rlike(_DEC_RE))
-    t = _value("event_time")
-    bad_time = t.isNotNull() & ~(t.rlike(_TIME_RE) & _parsed_time(t).isNotNull())
-    too_long = (F.length(_value("event_type")) > TEXT_LIMITS["event_type"]) | (
-        F.length(_value("brand")) > TEXT_LIMITS["brand"]
-    )
+    valid = {f.name: bind_text(_value(f.name), f.dataType, f.name)[1] for f in LANDING_SCHEMA.fields}
+    bad_number = ~(valid["product_id"] & valid["category_id"] & valid["user_id"] & valid["price"])
+    bad_time = ~valid["event_time"]
+    too_long = ~(valid["event_type"] & valid["brand"])
     return (
         F.when(bad_count, F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
         .when(bad_time, F.lit("bad_time"))
-        .when(F.coalesce(too_long, F.lit(False)), F.lit("too_long"))
+        .when(too_long, F.lit("too_long"))
     )
 
 
@@ -113,15 +94,9 @@ def typed_columns(schema: T.StructType = LANDING_SCHEMA, fill_brand: bool = Fals
     out = []
     for f in schema.fields:
         v = _value(f.name)
-        if isinstance(f.dataType, T.TimestampNTZType):
-            c = _parsed_time(v)
-        elif isinstance(f.dataType, T.StringType):
-            c = v
-            if f.name == "brand" and fill_brand:
-                raw = _raw("brand")
-                c = F.when(raw.isNull(), F.lit(DEFAULT_BRAND)).otherwise(v)
-        else:
-            c = F.trim(v).try_cast(f.dataType)
+        c, _ = bind_text(v, f.dataType, f.name)
+        if f.name == "brand" and fill_brand:
+            c = F.when(_raw("brand").isNull(), F.lit(DEFAULT_BRAND)).otherwise(v)
         out.append(c.alias(f.name))
     return out
 
@@ -174,7 +149,3 @@ def ingest_files(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def header_by_line_no(line_no: str = "line_no") -> Column:
     return F.col(line_no) == 1
-
-
-def export_landing_columns() -> tuple[str, ...]:
-    return ("file_id",) + LANDING_COLUMNS

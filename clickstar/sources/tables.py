@@ -87,6 +87,15 @@ def append_load(
     )
 
 
+def clear_loads(like: DataFrame, path: str, load_ids: Sequence[int]) -> None:
+    """Empty the partitions of the given loads where they exist, so that a retry without rows for them keeps none."""
+    empty = like.sparkSession.createDataFrame([], like.schema).drop(LOAD_ID)
+    for n in load_ids:
+        partition = f"{path.rstrip('/')}/{LOAD_ID}={n}"
+        if path_exists(like.sparkSession, partition):
+            empty.write.mode("overwrite").parquet(partition)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with a fixed schema; a table never written reads as empty."""
     if not path_exists(spark, path):
