@@ -8,22 +8,15 @@ WITH landing AS (
          file_id
   FROM shop_events
 ),
-bl AS (SELECT event_time, event_type, product_id, category_id, coalesce(brand, 'other') AS brand, price, user_id, user_session FROM landing),
-de AS (SELECT row_number() OVER (ORDER BY event_type NULLS FIRST, event_time NULLS FIRST) AS event_id,
-         event_type, event_time, year(event_time)::INT AS year, month(event_time)::INT AS month,
-         day(event_time)::INT AS day, dayofweek(event_time)::INT AS day_of_week
-  FROM (SELECT DISTINCT event_type, event_time FROM bl)),
-db AS (SELECT row_number() OVER (ORDER BY brand NULLS FIRST) AS brand_id, brand FROM (SELECT DISTINCT brand FROM bl)),
-du AS (SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, user_session NULLS FIRST) AS user_sk, user_id, user_session
-  FROM (SELECT DISTINCT user_id, user_session FROM bl)),
-f AS (SELECT ev.event_id, e.product_id, e.category_id, br.brand_id, u.user_sk, e.price
-  FROM bl e
-  JOIN db br ON e.brand = br.brand
-  JOIN de ev ON e.event_time = ev.event_time AND e.event_type = ev.event_type
-  JOIN du u ON e.user_id = u.user_id AND e.user_session = u.user_session)
-SELECT 'dim_event' AS table_name, count(*) AS n_rows FROM de
-UNION ALL SELECT 'dim_product', count(*) FROM (SELECT DISTINCT product_id FROM bl)
-UNION ALL SELECT 'dim_category', count(*) FROM (SELECT DISTINCT category_id FROM bl)
-UNION ALL SELECT 'dim_brand', count(*) FROM db
-UNION ALL SELECT 'dim_user', count(*) FROM du
-UNION ALL SELECT 'fact_price', count(*) FROM f
+filled AS (SELECT * REPLACE (coalesce(brand, 'other') AS brand) FROM landing)
+SELECT 'dim_event' AS table_name, count(*) AS n_rows FROM (SELECT DISTINCT event_type, event_time FROM filled)
+UNION ALL
+SELECT 'dim_product' AS table_name, count(*) AS n_rows FROM (SELECT DISTINCT product_id FROM filled)
+UNION ALL
+SELECT 'dim_category' AS table_name, count(*) AS n_rows FROM (SELECT DISTINCT category_id FROM filled)
+UNION ALL
+SELECT 'dim_brand' AS table_name, count(*) AS n_rows FROM (SELECT DISTINCT brand FROM filled)
+UNION ALL
+SELECT 'dim_user' AS table_name, count(*) AS n_rows FROM (SELECT DISTINCT user_id, user_session FROM filled)
+UNION ALL
+SELECT 'fact_price', count(*) FROM filled WHERE event_type IS NOT NULL AND event_time IS NOT NULL AND brand IS NOT NULL AND user_id IS NOT NULL AND user_session IS NOT NULL

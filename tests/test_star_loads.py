@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar.jobs.common import schedule_batches
+from clickstar.jobs.merges import merged_fact
 from clickstar.operators.cleaning import apply_null_tokens, fill_null
 from clickstar.plans.history import as_of, restore, restore_star
 from clickstar.plans.star import Star, apply_loads, bootstrap_star, load_star, replay_schedule, table_counts
-from clickstar.schemas import DIMENSIONS, FACT_NAME, LANDING_COLUMNS, LANDING_SCHEMA, LOAD_ID, LOADED_AT, STAR_TABLES
+from clickstar.schemas import DIMENSIONS, FACT_COLUMNS, FACT_NAME, LANDING_COLUMNS, LANDING_SCHEMA, LOAD_ID, LOADED_AT, STAR_TABLES
 from clickstar.session import scratch_path
 from helpers import same_bag, spark_rows
 
@@ -87,6 +88,15 @@ def test_hand_written_batches(spark, null_safe, after_2, after_22):
     assert dow[dt.date(2024, 1, 7)] == 0 and dow[dt.date(2024, 1, 13)] == 6 and dow[dt.date(2024, 2, 29)] == 4
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_merged_fact_of_hand_written_batches(spark, null_safe):
+    c = 1487580000000000000
+    first = [(4, 1, c + 1, 1, 1, 2.62)] * 2 + [(4, 2, c + 2, 2, 2, 5.0), (3, 2, c + 2, 3, 3, 5.0), (1, 3, None, 1, 5, 1.5)]
+    again = [] if null_safe else [(1, 3, None, 1, 5, 1.5)]
+    rows = merged_fact(_rows(spark, BATCH_1), _rows(spark, BATCH_2), null_safe).select(*FACT_COLUMNS).collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, first + again + [(6, 1, c + 1, 5, 6, 2.62)] * 2))
+
+
 def test_rerun_of_a_load_changes_nothing(spark):
     root = scratch_path(spark, "t-star")
     b1, b2 = _rows(spark, BATCH_1), _rows(spark, BATCH_2)
