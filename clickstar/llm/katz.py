@@ -1,16 +1,16 @@
-"""A Katz backoff language model trained on the corpus, and the log probability of each document under it.
-
-Words that make up ``CLASS_SHARE`` of the training tokens or more are classes of their own, all rarer ones
-are one class. Class pairs are counted in a table by history; its size is bounded by the share, not by
-the corpus. A pair's count is discounted by Good-Turing, and the mass set free goes to the classes unseen
-after that history in proportion to their own frequency, so that each history's probabilities sum to one.
-Within the class of rare words, a word has its share of the class, and words never seen have the share of
-those seen once.
+"""A Katz backoff language model of word triples, trained on the corpus, and the log probability of each document under it.
+
+Every word of the training texts counts as itself. Triples, pairs and single words are counted in tables that
+grow with the corpus and stay distributed. Counts are summed within each task first and dealt out by the
+whole triple, so that a frequent history is spread over many tasks. Good-Turing takes a part of each count, and
+the mass set free goes to the words unseen after that history, in proportion to their probability after the
+shorter one. So the probabilities after each history sum to one. Words never seen share the mass of those seen once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import MEMO_WORDS, WordCodes, texts
-from clickstar.session import cut_lineage
+from clickstar.llm.words import MEMO_WORDS, WordCodes, pieces, texts, windows
+from clickstar.session import cut_lineage, scratch_path
 
-CLASS_SHARE = 1 / 2000
 #: Words of this share travel to the tasks with their counts; the counts of rarer ones are joined.
 SHIPPED_SHARE = 1 / 1_000_000
 DISCOUNTED = 5
-#: The end of a text counts as the empty word, which no text holds. Codes of words keep 63 bits here.
-END = xxhash.xxh64_intdigest(b"") >> 1
+#: Text whose triples are counted at a time.
+_BYTES = 1 << 23
+
+
+class BackoffModel(NamedTuple):
+    """Probabilities of seen triples, pairs and words, and what a history leaves to each word unseen after it."""
+
+    triples: DataFrame
+    after_pair: DataFrame
+    pairs: DataFrame
+    after_word: DataFrame
+    words: DataFrame
+    unseen: float
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -42,59 +52,86 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     counts = cut_lineage(train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shipped = counts.where(F.col("n") >= max(1, total * SHIPPED_SHARE)).toArrow()
-    model = _Model(shipped["word"].to_numpy(), shipped["n"].to_numpy(), total)
-    shared = source.sparkSession.sparkContext.broadcast(model)
-
-    pairs = train.mapInArrow(lambda b: _count_pairs(b, shared.value), "history int, word int, n long")
-    model_pairs = pairs.groupBy("history", "word").agg(F.sum("n").alias("n")).toArrow()
-    rare = counts.where(F.col("n") < max(1, total * CLASS_SHARE)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    table = source.sparkSession.sparkContext.broadcast(backoff_table(*(model_pairs[c].to_numpy() for c in ("history", "word", "n")), model.class_counts))
-
+    shared = source.sparkSession.sparkContext.broadcast(_Counts(shipped["word"].to_numpy(), shipped["n"].to_numpy()))
     scored = source.mapInArrow(
-        lambda b: _score(b, shared.value, table.value),
-        "id long, held_out boolean, n_tokens long, n_known long, base double, classes double, rare_known long, rare_logs double, tail array<long>",
+        lambda b: _score(b, shared.value), "id long, held_out boolean, text_code long, n_tokens long, n_known long, base double, tail array<long>"
     )
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
     tail = (
         scored.select("row", F.explode("tail").alias("word")).join(counts, "word", "left").groupBy("row")
-        .agg(F.count("n").alias("tail_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("tail_base"), F.sum(F.log10("n")).alias("tail_logs"))
+        .agg(F.count("n").alias("tail_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("tail_base"))
     )
-    rare_total, once = max(1, rare[0]), rare[1]
-    unseen = min(max(once, 1) / rare_total, 0.5)
-    zero = F.lit(0.0)
-    known_rare = F.col("rare_known") + F.coalesce("tail_known", F.lit(0))
-    return scored.join(tail, "row", "left").select(
+
+    model = backoff_model(train, counts)
+    triple = "text_code long, first long, second long, word long"
+    learned = train.mapInArrow(_triples, triple).join(model.triples, ["first", "second", "word"]).select("text_code", F.log10("p3").alias("log_p"))
+    others = log_probabilities(source.where("held_out").select("text").mapInArrow(_triples, triple), model).select("text_code", "log_p")
+    # Copies of a text have one code, and the same mean.
+    means = learned.unionByName(others).groupBy("text_code").agg(F.avg("log_p").alias("mean"))
+    return scored.join(tail, "row", "left").join(means, "text_code", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("tail_base", zero) - F.col("n_tokens") * float(np.log10(total + 0.1 * (types + 1)))).alias("base_score"),
-        (
-            F.col("classes") + F.col("rare_logs") + F.coalesce("tail_logs", zero)
-            + known_rare * float(np.log10((1 - unseen) / rare_total))
-            + (F.size("tail") - F.coalesce("tail_known", F.lit(0))) * float(np.log10(unseen))
-        ).alias("score"),
+        (F.col("base") + F.coalesce("tail_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + 0.1 * (types + 1)))).alias("base_score"),
+        (F.col("mean") * F.col("n_tokens")).alias("score"),
     )
 
 
-def backoff_table(history: np.ndarray, word: np.ndarray, n: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
-    """log10 P(class | history) for every pair of classes; each row's probabilities sum to one."""
-    size = class_counts.size
-    single = class_counts / class_counts.sum()
-    counts = np.zeros((size, size), np.float64)
-    counts[history, word] = n
-    seen = counts > 0
-    kept = counts - _discounts(n)[np.minimum(counts, DISCOUNTED + 1).astype(int)]
-    totals = counts.sum(axis=1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        free = 1 - np.where(totals > 0, kept.sum(axis=1, keepdims=True) / totals, 0)
-        rest = np.where(seen, 0, single).sum(axis=1, keepdims=True)
-        table = np.where(seen, kept / totals, single * free / rest)
-    return np.log10(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-
-
-def _discounts(n: np.ndarray) -> np.ndarray:
-    """What Good-Turing takes from counts 0, 1, ..., ``DISCOUNTED`` and, the same as from the last, from larger ones."""
-    of = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
+def backoff_model(train: DataFrame, counts: DataFrame) -> BackoffModel:
+    """Learn from the column ``text`` of ``train``; ``counts`` has its words with their numbers."""
+    total, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
+    unseen = min(max(once, 1) / max(total, 1), 0.5)
+    words = counts.select("word", (F.col("n") * ((1 - unseen) / max(total, 1))).alias("p1"))
+
+    triples = train.mapInArrow(_count_triples, "first long, second long, word long, n long").groupBy("first", "second", "word").agg(F.sum("n").alias("n"))
+    triples = _stored(triples, "triples")
+    pairs = _discounted(_stored(triples.groupBy("second", "word").agg(F.sum("n").alias("n")), "pairs"))
+    after_word = _stored(_left_over(pairs.join(words, "word"), ["second"], "p1", "left1"), "after-word")
+    pairs = _stored(pairs.join(after_word, "second").select("second", "word", (F.col("kept") / F.col("total")).alias("p2")), "pair-shares")
+    triples = _discounted(triples)
+    after_pair = _stored(_left_over(triples.join(pairs, ["second", "word"]), ["first", "second"], "p2", "left2"), "after-pair")
+    triples = triples.join(after_pair, ["first", "second"]).select("first", "second", "word", (F.col("kept") / F.col("total")).alias("p3"))
+    return BackoffModel(triples, after_pair.drop("total"), pairs, after_word.drop("total"), words, unseen)
+
+
+def log_probabilities(tokens: DataFrame, model: BackoffModel) -> DataFrame:
+    """``tokens`` (``first``, ``second``, ``word``) with ``log_p``, the log10 probability of the word after the two before it."""
+    found = (
+        tokens.join(model.triples, ["first", "second", "word"], "left").join(model.after_pair, ["first", "second"], "left")
+        .join(model.pairs, ["second", "word"], "left").join(model.after_word, "second", "left").join(model.words, "word", "left")
+    )
+    one = F.lit(1.0)
+    shorter = F.coalesce("p2", F.coalesce("left1", one) * F.coalesce("p1", F.lit(model.unseen)))
+    return found.select(*tokens.columns, F.log10(F.coalesce("p3", F.coalesce("left2", one) * shorter)).alias("log_p"))
+
+
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """The table from new files in the shared folder, smaller there than a checkpoint."""
+    path = scratch_path(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _left_over(seen: DataFrame, history: list[str], shorter: str, name: str) -> DataFrame:
+    """Each history's total count, and the factor for the shorter history's probabilities of words unseen after it."""
+    sums = seen.groupBy(*history).agg(F.sum("n").alias("total"), F.sum(F.col("n") - F.col("kept")).alias("free"), F.sum(shorter).alias("taken"))
+    return sums.select(*history, "total", (F.col("free") / F.col("total") / (1 - F.col("taken"))).alias(name))
+
+
+def _discounted(table: DataFrame) -> DataFrame:
+    """The table with ``kept``, what Good-Turing leaves of each count ``n``."""
+    of = np.zeros(DISCOUNTED + 3)
+    for n, rows in table.groupBy(F.least("n", F.lit(DISCOUNTED + 2))).count().collect():
+        of[n] = rows
+    taken = F.array(*(F.lit(float(t)) for t in _discounts(of)))
+    return table.withColumn("kept", F.col("n") - F.get(taken, F.least("n", F.lit(DISCOUNTED + 1)).cast("int")))
+
+
+def _discounts(of: np.ndarray) -> np.ndarray:
+    """What Good-Turing takes from counts 0, 1, ..., ``DISCOUNTED`` and, the same as from the last, from larger ones.
+
+    ``of`` says how many entries have each count.
+    """
     taken = np.full(DISCOUNTED + 2, 0.5)
     taken[0] = 0
     common = (DISCOUNTED + 1) * of[DISCOUNTED + 1] / max(of[1], 1)
@@ -107,23 +144,18 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return taken
 
 
-class _Model:
-    """Counts of the more frequent words, and the class of each; class 0 holds all rare words, class 1 the end."""
+class _Counts:
+    """Counts of the more frequent words, ordered by code."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        own = (self.counts >= max(1, total * CLASS_SHARE)) & (self.words != END)
-        self.classes = np.where(own, np.cumsum(own) + 1, np.where(self.words == END, 1, 0))
-        ends = int(self.counts[self.words == END].sum())
-        of_own = self.counts[own]
-        self.class_counts = np.concatenate([[max(1, total - ends - of_own.sum()), max(1, ends)], of_own])
 
 
 class _Places(dict):
-    """Place of a word among the model's words, or ``~code`` if it is none of them."""
+    """Place of a word among the counted words, or ``~code`` if it is none of them."""
 
-    def __init__(self, model: _Model):
+    def __init__(self, model: _Counts):
         super().__init__()
         self.model = model
 
@@ -141,15 +173,6 @@ class _Places(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def _classes(places: np.ndarray, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """The class before each token, where a text follows an end, and the token's own."""
-    own = np.zeros(places.size, np.int64)
-    found = places >= 0
-    own[found] = model.classes[places[found]]
-    own[-1] = 1
-    return np.concatenate([[1], own[:-1]]), own
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
     for batch in batches:
@@ -159,36 +182,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.RecordBatch]:
-    places, size = _Places(model), model.class_counts.size
-    counts = np.zeros(size * size, np.int64)
+def _token_triples(some: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of each token of the texts and the two before it, and the number of tokens of each text.
+
+    A space, which no word holds, stands twice before each text; the empty word ends it.
+    """
+    found = [codes.of([b" ", b" ", *text.lower().split(), b""]) >> np.uint64(1) for text in some]
+    return np.concatenate([np.lib.stride_tricks.sliding_window_view(x, 3) for x in found]), np.array([x.size - 2 for x in found])
+
+
+def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = WordCodes()
     for batch in batches:
-        for text in texts(batch, "text"):
-            before, own = _classes(places.of(text), model)
-            np.add.at(counts, before * size + own, 1)
-    pairs = np.flatnonzero(counts)
-    columns = [(pairs // size).astype(np.int32), (pairs % size).astype(np.int32), counts[pairs]]
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["history", "word", "n"])
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: _Model, table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    places = _Places(model)
-    base, logs = np.log10(model.counts + 0.1), np.log10(np.maximum(model.counts, 1))
-    names = ["n_tokens", "n_known", "base", "classes", "rare_known", "rare_logs", "tail"]
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+        for some in pieces(texts(batch, "text"), _BYTES):
+            found, sizes = _token_triples(some, codes)
+            keys = np.repeat(np.array([_text_code(t) for t in some]), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(c.astype(np.int64)) for c in found.T)], ["text_code", "first", "second", "word"])
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = WordCodes()
+    for batch in batches:
+        for some in pieces(texts(batch, "text"), _BYTES):
+            found, _ = _token_triples(some, codes)
+            flat = windows(found.ravel(), 3)[::3]
+            _, first, n = np.unique(flat, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in found[first].T), pa.array(n)], ["first", "second", "word", "n"])
+
+
+def _text_code(text: bytes) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: _Counts) -> Iterator[pa.RecordBatch]:
+    """Single-token figures of each text, and the codes of its words that are not among the counted ones."""
+    places, base = _Places(model), np.log10(model.counts + 0.1)
+    kinds = {"text_code": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "tail": pa.list_(pa.int64())}
     for batch in batches:
         rows = []
         for text in texts(batch, "text"):
             at = places.of(text)
-            before, own = _classes(at, model)
             found, tail = at[at >= 0], at[:-1][at[:-1] < 0]
-            rare = found[model.classes[found] == 0]
             unseen_end = 0 if at[-1] >= 0 else -1.0
-            rows.append((
-                at.size, found.size, float(base[found].sum()) + unseen_end, float(table[before, own].sum(dtype=np.float64)),
-                rare.size, float(logs[rare].sum()), ~tail,
-            ))
-        columns = list(zip(*rows, strict=True)) or [()] * 7
+            rows.append((_text_code(text), at.size, found.size, float(base[found].sum()) + unseen_end, ~tail))
+        columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["id", "held_out", *names]
+            [batch.column("id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True))], ["id", "held_out", *kinds]
         )
