@@ -27,13 +27,13 @@ _PROFILE = {
 
 def line_frequency_verdicts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    least_docs: int = 20, percent: float = 1.0, most_removed_percent: int = 50,
+    least_docs: int = 20, most_removed_percent: int = 50,
 ) -> DataFrame:
     """Judge each document by its own statistics and by the lines that recur across its host.
 
     A line is normalised (A-Z in lower case, single spaces, numbers as 0) and hashed. It is boilerplate
-    where at least ``least_docs`` different documents of the host hold it and these are ``percent`` of
-    the host's documents or more; exact copies of a document count once. A document is kept if it has
+    where at least ``least_docs`` different documents of the host hold it, however large the host is;
+    exact copies of a document count once. A document is kept if it has
     ``LEAST_WORDS`` words, is not mostly repeated phrases, and boilerplate lines hold no more than
     ``most_removed_percent`` of its words.
 
@@ -45,10 +45,9 @@ def line_frequency_verdicts(
     profiles = source.mapInArrow(_profile, ", ".join(f"{k} {v}" for k, v in _PROFILE.items()))
     profiles = cut_lineage(profiles.withColumn("host", F.coalesce("host", F.lit(""))).withColumn("row", F.monotonically_increasing_id()))
 
-    sizes = profiles.groupBy("host", "copy").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("host_docs"))
     lines = profiles.select("row", "host", "copy", F.explode("lines").alias("l")).select("row", "host", "copy", "l.*")
     held = lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("held"))
-    boilerplate = held.where(F.col("held") >= least_docs).join(sizes, "host").where(F.col("held") * 100 >= F.col("host_docs") * percent)
+    boilerplate = held.where(F.col("held") >= least_docs)
     removed = (
         lines.join(boilerplate.select("host", "line"), ["host", "line"]).groupBy("row")
         .agg(F.sum("words").alias("removed_words"), F.sort_array(F.collect_list("place")).alias("removed_lines"))
