@@ -47,7 +47,8 @@ def benchmark_leaks(
     into typed placeholders, other words are compared without case and outer punctuation. A document
     contains an item if it holds ``percent`` of the item's distinct five-word windows. Windows count only
     where the placeholders are filled consistently: what is one value in the item is one value in the
-    copy. Names also match as ordinary words, for copies with changed case. Windows full of placeholders are longer, up to ``LONGEST`` words; an item
+    copy. Names also match as ordinary words, for copies with changed case, and a capitalised word that
+    begins a sentence may be a name. Windows full of placeholders are longer, up to ``LONGEST`` words; an item
     that has too few other words even so is compared word for word.
 
     Returns id, item id, ``n_windows`` of the item and ``n_found``, one row per pair. Null and empty texts
@@ -148,6 +149,7 @@ class _Templates(dict):
         forms = (
             (_TEMPLATE, plain, fixed, None),
             (_TEMPLATE, np.where(name, _NAME_CODE, plain), fixed | name, name),
+            (_OPENED, np.where(capital, _NAME_CODE, plain), fixed | capital, capital & ~name),
         )
         start, left = np.repeat(first, size), np.repeat(first + size, size) - np.arange(codes.size)
         none = np.zeros(codes.size, bool)
