@@ -2,7 +2,8 @@
 
 A node's density is its characters per tag, lowered where links hold much of its text. The node whose
 children have the largest sum of densities holds the article. The least density on the way to it from the
-body is the threshold for what else on that way belongs to the article.
+body is the threshold for what else on that way belongs to the article. Names of classes and the like only
+lower the density of what they mark; what holds the article is never dropped for them.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import types as T
 
 from clickstar.llm.words import texts
 
-#: Elements without content, and those whose content is never article text.
+#: Elements without content, those whose content is never article text, and those that mostly surround it.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
-    "head title script style noscript template svg math canvas iframe object audio video map form button select textarea dialog nav aside footer".split()
+    "head title script style noscript template svg math canvas iframe object audio video map button select textarea".split()
 )
+OUTER = frozenset("form dialog nav aside footer".split())
+#: What a mark leaves of a density.
+MARKED_SHARE = 0.2
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in a class, id or role that mark what surrounds an article.
@@ -55,10 +59,11 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str,
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "article", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "article", "dropped", "outer", "marked", "weight", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False, outer: bool = False, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.outer, self.marked = tag, parent, dropped, outer, marked
+        self.weight = (parent.weight if parent else 1.0) * (MARKED_SHARE if outer or marked else 1.0)
         self.article = tag in ("article", "main") or parent is not None and parent.article
         self.parts: list[_Node | str] = []
 
@@ -80,8 +85,8 @@ class _Tree(HTMLParser):
             self.close(_SAME[tag])
         marks = [f" {value} " for name, value in attrs if name in ("class", "id", "role") and value]
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in (value or "").replace(" ", "") for name, value in attrs)
-        outer = tag == "header" and not self.at.article
-        node = _Node(tag, self.at, tag in DROPPED or hidden or outer or tag not in ("article", "main") and any(map(MARKED.search, marks)))
+        outer = tag in OUTER or tag == "header" and not self.at.article
+        node = _Node(tag, self.at, tag in DROPPED or hidden, outer, tag not in ("article", "main") and any(map(MARKED.search, marks)))
         self.at.parts.append(node)
         self.at = node
 
@@ -115,17 +120,29 @@ def main_text(html: str) -> str:
         node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
         nodes += [p for p in node.parts if not isinstance(p, str)]
     _measure(nodes)
-    best = max(nodes, key=lambda n: n.total)
-    way = [best]
-    while way[-1].parent:
-        way.append(way[-1].parent)
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.chars]
+    # Where a page names its article, the text is in there.
+    best = max((n for n in reversed(nodes) if n.article or not articles), key=lambda n: n.total * n.weight)
+    if not articles and best.weight < 1 and best.chars <= best.link_chars:
+        return ""
+    way = _way(best)
     whole = next((n for n in reversed(way) if n.tag in ("article", "main")), best)
     least = min(n.density for n in way)
+    wholes = {id(whole)} | {id(n) for n in articles if n.density * n.weight >= least * whole.weight}
+    on_way = {id(n) for n in way} | {id(x) for n in articles if id(n) in wholes for x in _way(n)}
     out: list[str] = []
-    _write(tree.root, {id(n) for n in way}, whole, least, out)
+    _write(tree.root, on_way, wholes, bool(articles), least, out)
     return " ".join("".join(out).split())
 
 
+def _way(node: _Node) -> list[_Node]:
+    """The node and all that it lies in."""
+    way = [node]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    return way
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Characters, tags and densities of all nodes, children first."""
     for node in reversed(nodes):
@@ -140,20 +157,34 @@ def _measure(nodes: list[_Node]) -> None:
         c, t, lc, lt = node.chars, max(1, node.tags), node.link_chars, node.link_tags
         base = math.log(c / max(1, c - lc) * lc + body.link_chars / max(1, body.chars) * c + math.e) if c else 1
         node.density = c / t * max(0.0, math.log(max(1.0, c / max(1, lc) * t / max(1, lt)) + 1e-9) / math.log(max(base, 1.0 + 1e-9))) if c and base > 1 else c / t
-        node.total = sum(p.density for p in node.parts if not isinstance(p, str)) + sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.total = sum(p.density * (MARKED_SHARE if p.outer or p.marked else 1) for p in node.parts if not isinstance(p, str)) + sum(len(p.strip()) for p in node.parts if isinstance(p, str))
 
 
-def _write(top: _Node, way: set[int], whole: _Node, least: float, out: list[str]) -> None:
-    """Collect the text of the article: all of ``whole``, and beside the way to it what is dense enough."""
+def _write(top: _Node, way: set[int], wholes: set[int], named: bool, least: float, out: list[str]) -> None:
+    """Collect the text of the article: all of ``wholes``, and beside the way to them what is dense enough."""
+
+    def belongs(part: _Node | str, inside: bool) -> bool:
+        if isinstance(part, str):
+            return inside
+        if id(part) in way:
+            return True
+        if inside:
+            return not part.outer and (not part.marked or part.density >= least or _heading(part))
+        return not named and not part.outer and not part.marked and part.density >= least
+
     stack: list[tuple] = [(top, False)]
     while stack:
         part, inside = stack.pop()
         if isinstance(part, str):
             out.append(part)
             continue
-        inside = inside or part is whole or id(part) not in way
+        inside = inside or id(part) in wholes or id(part) not in way
         if part.tag not in INLINE:
             out.append(" ")
         after = [] if part.tag in INLINE else [(" ", True)]
-        kept = [(p, inside) for p in part.parts if inside or not isinstance(p, str) and (id(p) in way or whole.tag not in ("article", "main") and p.density >= least)]
-        stack += after + kept[::-1]
+        stack += after + [(p, inside) for p in part.parts if belongs(p, inside)][::-1]
+
+
+def _heading(node: _Node) -> bool:
+    """Whether the node holds the title of the article."""
+    return node.tag == "h1" or any(_heading(p) for p in node.parts if not isinstance(p, str))
