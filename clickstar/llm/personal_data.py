@@ -1,9 +1,12 @@
 """Personal data in texts, by a skip-chain conditional random field over the tokens that may hold some.
 
 Fixed patterns find what is written in full. The field adds mentions that the patterns miss: tokens with
-digits or an at sign are its nodes, tokens in a row are linked, and so are distant ones that look alike
-(the same text, or the same last seven digits). Loopy message passing lets them agree within a document.
-All weights are learned from the corpus, with the patterns' finds as labels.
+digits or an at sign are its nodes, tokens in a row are linked, and so are distant ones with the same text.
+Tokens that look alike (the same last seven digits, or the same address) are linked to one shared node, which
+has the label of the known mention among them. Loopy message passing lets them agree within a document.
+Weights are learned from the corpus, with the patterns' finds as labels; what looks like a known mention in
+its document but is none counts neither for nor against it. How strongly look-alikes agree is fixed, so that
+it does not depend on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ SURE = 0.9
 _ROUNDS = 8
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _SHAPES = 4096
-_NEXT, _ALIKE = _SHAPES, _SHAPES + 1
+_NEXT, _SAME, _ALIKE = _SHAPES, _SHAPES + 1, _SHAPES + 2
+#: Log odds against two labels for look-alikes, and the least log weight of a label for what looks like a known mention.
+_DISAGREE, _DOUBT = -12.0, -5.0
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
@@ -106,10 +111,10 @@ def _is_card(digits: str) -> bool:
 
 
 def _graph(text: str, base: list[tuple]) -> tuple | None:
-    """Nodes with place, shape and known label, and links (node, node, factor)."""
+    """Tokens with place and shape, labels of them and of the shared nodes after them, links (node, node, factor), and which tokens look like a known mention."""
     if not re.search("[0-9@]", text):
         return None
-    places, shapes, labels, links, last = [], [], [], [], {}
+    places, shapes, labels, links, last, alike = [], [], [], [], {}, {}
     before = -2
     for i, m in enumerate(_TOKEN.finditer(text)):
         token = m[0]
@@ -125,21 +130,33 @@ def _graph(text: str, base: list[tuple]) -> tuple | None:
         if before == i - 1:
             links.append((node - 1, node, _NEXT))
         look = digits[-7:] if len(digits) >= 7 else token[a:b].lower()
-        if look in last:
-            links.append((last[look], node, _ALIKE))
+        if len(digits) >= 7 or "@" in look[1:]:
+            alike.setdefault(look, []).append(node)
+        elif look in last:
+            links.append((last[look], node, _SAME))
         last[look], before = node, i
-    return places, np.array(shapes), np.array(labels), np.array(links, int).reshape(-1, 3)
+    resembles = np.zeros(len(places), bool)
+    for group in alike.values():
+        if len(group) > 1:
+            label = next((labels[node] for node in group if labels[node]), 0)
+            links += [(len(labels), node, _ALIKE) for node in group]
+            labels.append(label)
+            resembles[group] = label > 0
+    return places, np.array(shapes), np.array(labels), np.array(links, int).reshape(-1, 3), resembles
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each shape has each label, and each kind of link each pair of labels."""
-    counts = np.zeros((_SHAPES + 2, len(LABELS), len(LABELS)), np.int64)
+    counts = np.zeros((_ALIKE, len(LABELS), len(LABELS)), np.int64)
     for batch in batches:
         for raw in texts(batch, "text"):
             text = raw.decode("utf-8", "replace")
             if graph := _graph(text, pattern_spans(text)):
-                _, shapes, labels, links = graph
-                np.add.at(counts, (shapes, labels, 0), 1)
+                _, shapes, labels, links, resembles = graph
+                sure = ~resembles | (labels[: shapes.size] > 0)
+                np.add.at(counts, (shapes[sure], labels[: shapes.size][sure], 0), 1)
+                links = links[links[:, 2] != _ALIKE]
+                links = links[sure[links[:, 0]] & sure[links[:, 1]]]
                 np.add.at(counts, (links[:, 2], labels[links[:, 0]], labels[links[:, 1]]), 1)
     factor, a, b = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in (factor, a, b)] + [pa.array(counts[factor, a, b])], ["factor", "a", "b", "n"])
@@ -147,15 +164,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _weights(factor: np.ndarray, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Log weights: of labels by shape, and of pairs of labels over what their frequencies alone give."""
-    counts = np.zeros((_SHAPES + 2, len(LABELS), len(LABELS)))
+    counts = np.zeros((_ALIKE + 1, len(LABELS), len(LABELS)))
     counts[factor, a, b] = n
     weights = np.zeros_like(counts)
     single = counts[:_SHAPES, :, 0] + np.array([1, 0.1, 0.1, 0.1, 0.1])
     weights[:_SHAPES, :, 0] = np.log(single / single.sum(axis=1, keepdims=True))
-    for link in (_NEXT, _ALIKE):
+    for link in (_NEXT, _SAME):
         pairs = counts[link] + counts[link].T + 0.5
         share = pairs.sum(axis=1) / pairs.sum()
         weights[link] = np.log(pairs / pairs.sum() / np.outer(share, share))
+    weights[_ALIKE] = np.where(np.eye(len(LABELS)), 0, _DISAGREE)
     return weights
 
 
@@ -164,8 +182,10 @@ def _added(text: str, base: list[tuple], weights: np.ndarray) -> list[tuple]:
     graph = _graph(text, base)
     if not graph or not (graph[2] > 0).any() or (graph[2] > 0).all():
         return []
-    places, shapes, labels, links = graph
-    own = weights[shapes, :, 0]
+    places, shapes, labels, links, resembles = graph
+    own = np.zeros((labels.size, len(LABELS)))
+    own[: shapes.size] = weights[shapes, :, 0]
+    own[: shapes.size][resembles] = np.maximum(own[: shapes.size][resembles], _DOUBT)
     own[labels > 0] = -50
     own[labels > 0, labels[labels > 0]] = 0
     source, target = np.concatenate([links[:, :2], links[:, 1::-1]]).T
@@ -178,7 +198,7 @@ def _added(text: str, base: list[tuple], weights: np.ndarray) -> list[tuple]:
         belief = own.copy()
         np.add.at(belief, target, sent)
     belief = np.exp(belief - np.logaddexp.reduce(belief, axis=1)[:, None])
-    sure = np.where((labels == 0) & (belief.max(axis=1) >= SURE), belief.argmax(axis=1), 0)
+    sure = np.where((labels == 0) & (belief.max(axis=1) >= SURE), belief.argmax(axis=1), 0)[: shapes.size]
     joined = {(u, v) for u, v, kind in links.tolist() if kind == _NEXT}
     out = []
     for node in np.flatnonzero(sure):
