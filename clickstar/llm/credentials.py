@@ -18,12 +18,28 @@ KINDS = (
 )
 #: What the tests look at: long strings of the alphabets that credentials are written in.
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
-#: Alphabet, and the form of a string in it. The first that fits is taken.
+_LOWER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_ALL = _LOWER.upper() + _LOWER + _DIGITS + "+/-_"
+#: Alphabet, and the form of a string in it. The first that fits is taken; characters outside the alphabet only separate.
 ENCODINGS = (
-    ("0123456789ABCDEF", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$"),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$"),
+    ("0123456789ABCDEF", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+(?:-[0-9A-F]+)*$"),
+    ("0123456789abcdef", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+(?:-[0-9a-f]+)*$"),
+    (_LOWER.upper() + "234567", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$"),
+    (_LOWER + "234567", "^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+=*$"),
+    (_LOWER.upper() + _DIGITS, "^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+(?:[-_][A-Z0-9]+)*=*$"),
+    (_LOWER + _DIGITS, "^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+(?:[-_][a-z0-9]+)*=*$"),
+    (_LOWER, "^[a-z]+(?:[-_][a-z]+)*=*$"),
+    (_LOWER.upper(), "^[A-Z]+(?:[-_][A-Z]+)*=*$"),
+    (_LOWER.upper() + _LOWER, "^[A-Za-z]+(?:[-_][A-Za-z]+)*=*$"),
+    (_ALL, ""),
 )
+#: Characters of its alphabet that a string needs for the tests.
+LEAST_CODES = 16
+#: Frequent pairs of letters in words. They make up about half of the pairs in a text, and few of those in random strings.
+PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le "
+    "ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur"
+).split()
 #: Share of random strings among those set aside as not random, for each class of length.
 FALSE_DISCOVERY_RATE = 0.01
 
@@ -31,9 +47,9 @@ FALSE_DISCOVERY_RATE = 0.01
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find secrets in every text.
 
-    A long string that mixes letters and digits is a secret too unless the tests show it is not random:
-    chi-squared for the use of its alphabet, the number of runs above and below the middle, and the
-    correlation of neighbours. Of all strings of a length class, those are set aside that the
+    A long string is a secret too unless the tests show it is not random: chi-squared for the use of its
+    alphabet, the number of runs above and below the middle, the correlation of neighbours, and the number
+    of letter pairs that are frequent in words. Of all strings of a length class, those are set aside that the
     Benjamini-Hochberg rule rejects at ``FALSE_DISCOVERY_RATE``.
 
     Returns one row per row of ``docs``: the id, ``known`` (spans of ``KINDS``) and ``spans`` (with the
@@ -80,7 +96,7 @@ def _spans(text: Column, pattern: str, rank: int, kind: str, group: int, least:
     )["out"]
     long_enough = pattern.removesuffix("+") + f"{{{least},}}" if pattern.startswith("[") and pattern.endswith("+") else pattern
     if kind == "random":
-        return F.when(text.rlike("[0-9]") & text.rlike(long_enough), spans).otherwise(_none("value:string"))
+        return F.when(text.rlike(long_enough), spans).otherwise(_none("value:string"))
     return F.when(text.rlike(long_enough), F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))).otherwise(_none())
 
 
@@ -89,13 +105,21 @@ def _none(*more: str) -> Column:
     return F.expr(f"cast(array() as array<struct<{fields}>>)")
 
 
+def _pair_share(alphabet: str) -> float:
+    """The share of ``PAIRS`` among all pairs of characters of the alphabet, without case."""
+    return sum((a + b).lower() in PAIRS for a in alphabet for b in alphabet) / len(alphabet) ** 2
+
+
 def _tested(strings: DataFrame) -> DataFrame:
     """The strings that the tests leave as random."""
-    alphabet = F.coalesce(*(F.when(F.col("s.value").rlike(form), F.lit(letters)) for letters, form in ENCODINGS))
+    # Names and numbers often stand before the random part.
+    longest = "aggregate(split(s.value, '[-_=]'), '', (most, x) -> if(length(x) > length(most), x, most))"
+    alphabet = F.coalesce(*(F.when(F.col("value").rlike(form), F.lit(letters)) for letters, form in ENCODINGS))
+    expected_pairs = F.coalesce(*(F.when(F.col("alphabet") == letters, F.lit(_pair_share(letters))) for letters, _ in ENCODINGS))
     coded = (
-        strings.withColumn("alphabet", alphabet).where("alphabet is not null")
-        .withColumn("codes", F.expr("transform(filter(split(trim(trailing '=' from s.value), ''), c -> c <> ''), c -> locate(c, alphabet) - 1)"))
-        .withColumns({"n": F.size("codes"), "k": F.length("alphabet")})
+        strings.withColumn("value", F.expr(f"if(length({longest}) >= {LEAST_CODES}, {longest}, s.value)")).withColumn("alphabet", alphabet)
+        .withColumn("codes", F.expr("filter(transform(filter(split(value, ''), c -> c <> ''), c -> locate(c, alphabet) - 1), c -> c >= 0)"))
+        .withColumns({"n": F.size("codes"), "k": F.length("alphabet"), "pair_share": expected_pairs}).where(F.col("n") >= LEAST_CODES)
     )
     squares = "aggregate(transform(array_distinct(codes), c -> size(filter(codes, x -> x = c))), 0D, (t, m) -> t + m * m)"
     high = "transform(codes, c -> c * 2 >= k)"
@@ -104,6 +128,7 @@ def _tested(strings: DataFrame) -> DataFrame:
         .withColumns({
             "above": F.expr("cast(size(filter(high, h -> h)) as double)"),
             "runs": F.expr("1 + size(filter(sequence(1, n - 1), i -> high[i] <> high[i - 1]))"),
+            "pairs": F.expr(f"size(filter(sequence(1, length(value) - 1), i -> locate(lower(substring(value, i, 2)), '{' '.join(PAIRS)}') > 0))"),
             "spread": F.expr("aggregate(codes, 0D, (t, c) -> t + (c - mean) * (c - mean))"),
             "together": F.expr("aggregate(sequence(1, n - 1), 0D, (t, i) -> t + (codes[i] - mean) * (codes[i - 1] - mean))"),
         })
@@ -113,10 +138,11 @@ def _tested(strings: DataFrame) -> DataFrame:
         "z_use": "(pow(greatest(chi, 0) / (k - 1), 1 / 3D) - (1 - 2 / (9D * (k - 1)))) / sqrt(2 / (9D * (k - 1)))",
         "z_runs": "abs(runs - expected) / sqrt(greatest((expected - 1) * (expected - 2) / (n - 1), 0.01))",
         "z_serial": "abs(together / greatest(spread, 0.01) + 1D / n) * sqrt(n)",
+        "z_pairs": "(pairs - n * pair_share) / sqrt(greatest(n * pair_share * (1 - pair_share), 1))",
     }
     worst = moments.withColumns({name: F.expr(e) for name, e in scores.items()}).withColumn("z", F.greatest(*scores))
     tail = "1 / (1 + exp(1.5976 * z + 0.070566 * z * z * z))"
-    tests = worst.withColumn("p", F.expr(f"greatest(least(6 * {tail}, 1D), 1e-12)")).select(
+    tests = worst.withColumn("p", F.expr(f"greatest(least(8 * {tail}, 1D), 1e-12)")).select(
         "row", "s", F.expr("cast(floor(log2(n)) as int)").alias("length_class"), F.expr("cast(ceil(10 * log10(p)) as int)").alias("tenth")
     )
     counts = tests.groupBy("length_class", "tenth").count()
