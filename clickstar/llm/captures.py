@@ -49,13 +49,13 @@ def capture_history(spark: SparkSession, folder: str) -> DataFrame:
     """All captures of the archives in ``folder``, in one order by URL key, time and id.
 
     Returns ``INDEX_FIELDS`` and the place as ``history_range`` and ``place`` in it. Digest and size are those
-    of the full payload, also for revisits. Each archive is one run, sorted on its own. Evenly spaced lines
-    of the runs bound the ranges, so that none grows with the number of captures, not even those of one URL.
+    of the full payload, also for revisits. Each archive is one run, sorted on its own. A sample of all
+    lines, picked by their hash so that small archives count too, bounds the ranges, so that none grows with the number of captures, not even those of one URL.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
     runs = cut_lineage(archives.mapInArrow(_index, "run array<string>"))
     step = CAPTURES_PER_RANGE // 20
-    marks = runs.select(F.explode(F.filter("run", lambda _, i: i % step == step // 2)).alias("line")).orderBy("line")
+    marks = runs.select(F.explode(F.filter("run", lambda line: F.pmod(F.xxhash64(line), F.lit(step)) == 0)).alias("line")).orderBy("line")
     bounds = [row.line for i, row in enumerate(marks.toLocalIterator()) if i % 20 == 19]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
