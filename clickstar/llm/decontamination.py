@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import MEMO_WORDS, pieces, texts, windows_at
+from clickstar.llm.words import MEMO_WORDS, code_bitmap, in_bitmap, pieces, texts, windows_at
 from clickstar.session import cut_lineage
 
 WIDTH = 5
@@ -25,7 +25,6 @@ UNITS = frozenset((
     b"mm cm m km inch inches feet foot yards miles g kg mg ounces pounds lb tons ml l litres liters gallons "
     b"seconds minutes hours days weeks months years euros dollars cents percent degrees apples metres meters"
 ).split())
-_FILTER_BITS = 26
 #: Text that a task takes at a time.
 _BYTES = 1 << 17
 _CAPITAL, _STOP, _NUMBER, _UNIT, _FLAGS = (np.uint64(x) for x in (1, 2, 4, 8, 15))
@@ -61,7 +60,7 @@ def benchmark_leaks(
     bare = known.join(templates.select("id").distinct(), "id", "left_anti")
     known = cut_lineage(known.join(templates, ["id", "place"], "left_semi").unionByName(bare))
     total = known.groupBy("id").agg(F.countDistinct("place").alias("n_windows"))
-    found = _template_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), _filter(known))
+    found = _template_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), code_bitmap(known.select("window")))
 
     d, i = found.alias("d"), known.alias("i")
     hits = d.join(i, "window").select(
@@ -82,16 +81,6 @@ def benchmark_leaks(
     )
 
 
-def _filter(known: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size in which every known window has its bit set."""
-    bit = F.shiftrightunsigned("window", 64 - _FILTER_BITS)
-    filled = known.groupBy(F.shiftright(bit, 13).alias("part")).agg(F.collect_set(bit.bitwiseAND(8191).cast("int")).alias("bits"))
-    bits = np.zeros(1 << _FILTER_BITS, bool)
-    for row in filled.toLocalIterator():
-        bits[(row.part << 13) + np.array(row.bits)] = True
-    return np.packbits(bits)
-
-
 def _template_windows(source: DataFrame, known: np.ndarray | None) -> DataFrame:
     """Distinct template windows with their place and slot values; with ``known``, those it may hold."""
     shared = None if known is None else source.sparkSession.sparkContext.broadcast(known)
@@ -164,8 +153,7 @@ class _Templates(dict):
             for kind, template, slot, where, wide in found:
                 keys = windows_at(template, where, wide)
                 if bitmap is not None:
-                    bit = keys >> np.uint64(64 - _FILTER_BITS)
-                    held = (bitmap[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 != 0
+                    held = in_bitmap(bitmap, keys)
                     where, keys = where[held], keys[held]
                 for i, key in zip(where.tolist(), keys.view(np.int64).tolist(), strict=True):
                     values = [words[real[j]] for j in range(i, i + wide) if slot[j]]

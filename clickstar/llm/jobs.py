@@ -12,10 +12,12 @@ from clickstar.llm.credentials import find_credentials, written
 from clickstar.llm.decontamination import benchmark_leaks
 from clickstar.llm.html_text import extract_main_text
 from clickstar.llm.katz import score_documents
+from clickstar.llm.languages import identify_languages
 from clickstar.llm.line_frequency import line_frequency_verdicts
 from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_documents
 from clickstar.llm.personal_data import find_personal_data
+from clickstar.llm.phrases import mine_phrases
 from clickstar.llm.site_quality import judge_documents
 from clickstar.session import scratch_path
 
@@ -92,3 +94,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good documents without toxic language, by text and by site."""
     return judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a quarter of them, by a checksum of the id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return identify_languages(_table(spark, data_dir, "documents"), held_out)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"))

@@ -11,7 +11,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+BITMAP_BITS = 26
 MEMO_WORDS = 300_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -72,3 +75,19 @@ def texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
     """The column's texts as UTF-8, a null as the empty text."""
     for value in batch.column(column).cast(pa.binary()):
         yield value.as_py() or b""
+
+
+def code_bitmap(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every code in the only column of ``codes`` has its bit set."""
+    bit = F.shiftrightunsigned(codes.columns[0], 64 - BITMAP_BITS)
+    filled = codes.groupBy(F.shiftright(bit, 13).alias("part")).agg(F.collect_set(bit.bitwiseAND(8191).cast("int")).alias("bits"))
+    bits = np.zeros(1 << BITMAP_BITS, bool)
+    for row in filled.toLocalIterator():
+        bits[(row.part << 13) + np.array(row.bits)] = True
+    return np.packbits(bits)
+
+
+def in_bitmap(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which codes may be among those of the bitmap; no code that is among them is missed."""
+    bit = codes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128 != 0
