@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.words import pieces, texts
+from clickstar.session import cut_lineage
 
 #: Language of texts without a letter.
 UNKNOWN = "und"
 WIDTH = 64
-#: Stretches of each language that the network learns from at most, one per document, chosen by a hash of the text.
+#: Stretches of each language that the network learns from at most, one per distinct text, chosen by its hash.
 MOST_STRETCHES = 3000
 _UNITS = 16
 _ROWS = 1024
@@ -61,9 +62,11 @@ def identify_languages(docs: DataFrame, held_out: Column, id_col: str = "doc_id"
 
 def learn(known: DataFrame) -> tuple[list[str], list[np.ndarray]]:
     """The languages in ``known`` (``lang``, ``text``), and the weights of a network trained to tell them apart."""
-    cut = known.mapInArrow(_stretches, "lang string, place long, stretch binary")
-    order = Window.partitionBy("lang").orderBy("place", "stretch")
-    sample = cut.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MOST_STRETCHES).drop("rank").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    cut = cut_lineage(known.mapInArrow(_stretches, "lang string, place long, stretch binary").dropDuplicates(["lang", "place"]))
+    # Most of a frequent language is left out before its stretches meet in one task.
+    near = cut.join(cut.groupBy("lang").count(), "lang").where(F.col("place") / 2.0**63 * F.col("count") <= 2 * MOST_STRETCHES)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    sample = near.select("lang", "place", "stretch", rank.alias("rank")).where(F.col("rank") <= MOST_STRETCHES).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     langs = sample["lang"].to_pylist()
     names = sorted(set(langs))
     at = {name: i for i, name in enumerate(names)}
