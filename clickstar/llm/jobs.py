@@ -19,6 +19,7 @@ from clickstar.llm.packing import pack_documents
 from clickstar.llm.personal_data import find_personal_data
 from clickstar.llm.phrases import mine_phrases
 from clickstar.llm.site_quality import judge_documents
+from clickstar.llm.token_alignment import align_tokenizers
 from clickstar.session import scratch_path
 
 
@@ -26,8 +27,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words of each language."""
     return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return align_tokenizers(_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))

@@ -8,7 +8,6 @@ belongs to the chunk that it begins in before the shared words, so that none is
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.words import WordCodes, code_bitmap, in_bitmap, texts, windows, windows_at
+from clickstar.llm.words import WordCodes, code_bitmap, in_bitmap, mix, texts, windows, windows_at
 from clickstar.session import cut_lineage
 
 #: Words of the longest phrase. Chunks share one word less.
@@ -27,8 +26,10 @@ UNKNOWN = "und"
 CHUNK_WORDS = 32
 _BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _BREAK * 9)
-#: Distinct phrases that a task holds before it passes their counts on.
-_HELD = 500_000
+#: Text whose phrases a task counts at a time.
+_BYTES = 1 << 23
+#: Parts in which the strongest phrases of a language are picked first.
+_PARTS = 64
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10, most: int = 2000) -> DataFrame:
@@ -60,8 +61,9 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     first, second = (F.struct(_score(f"l{k}", f"r{k}").alias("score"), F.lit(k).alias("cut"), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in (1, 2))
     three = three.withColumn("weakest", F.least(first, second)).select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
     scored = two.select(three.columns).unionByName(three)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    order, best = (F.desc("score"), F.desc("a"), "phrase"), scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)))
+    for group in (("lang", "part"), ("lang",)):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= most)
     return best.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
@@ -95,35 +97,45 @@ def _counted(chunks: DataFrame, width: int, known: np.ndarray | None) -> DataFra
     shared = None if known is None else chunks.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, found = WordCodes(), defaultdict(int)
-        for batch in batches:
-            held = batch.column("chunk").to_pylist()
-            words = b" ".join(held).split(b" ") if held else []
-            sizes = np.array([c.count(b" ") + 1 for c in held], np.int64)
-            code = codes.of(words)
-            word = code != codes[_BREAK]
-            begins = word & (np.arange(len(words)) < np.repeat(np.cumsum(sizes), sizes) - (LONGEST - 1))
-            for i in range(1, width):
-                begins[:-i] &= word[i:]
-            if shared is not None:
-                common = in_bitmap(shared.value, windows(code, width - 1))
-                begins[: common.size - 1] &= common[:-1] & common[1:]
-            at = np.flatnonzero(begins)
-            row = np.repeat(np.arange(len(held)), sizes)[at]
-            langs, weights = batch.column("lang").to_pylist(), batch.column("n").to_numpy()
-            for i, r, n in zip(at.tolist(), row.tolist(), weights[row].tolist(), strict=True):
-                found[langs[r], b" ".join(words[i : i + width])] += n
-            if len(found) >= _HELD:
-                yield _rows(found)
-                found.clear()
-        yield _rows(found)
+        codes, bitmap = WordCodes(), None if shared is None else shared.value
+        for table in _joined(batches):
+            langs = table["lang"].combine_chunks().dictionary_encode()
+            found = _phrases(table["chunk"].to_pylist(), langs.indices.to_numpy(), table["n"].to_numpy(), width, codes, bitmap)
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(found[0])), pa.array(found[1], pa.binary()).cast(pa.string()), pa.array(found[2])], ["lang", "phrase", "a"])
 
     return chunks.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def _rows(found: dict[tuple[str, bytes], int]) -> pa.RecordBatch:
-    langs, phrases = zip(*found, strict=True) if found else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], ["lang", "phrase", "a"])
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together until they hold ``_BYTES``, so that more of their phrases are alike."""
+    some, held = [], 0
+    for batch in batches:
+        some.append(batch)
+        held += batch.nbytes
+        if held >= _BYTES:
+            yield pa.Table.from_batches(some)
+            some, held = [], 0
+    if some:
+        yield pa.Table.from_batches(some)
+
+
+def _phrases(chunks: list[bytes], langs: np.ndarray, times: np.ndarray, width: int, codes: WordCodes, known: np.ndarray | None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Language, text and number of each distinct phrase that begins in the chunks before their shared words."""
+    words = b" ".join(chunks).split(b" ") if chunks else []
+    sizes = np.array([c.count(b" ") + 1 for c in chunks], np.int64)
+    code = codes.of(words)
+    word = code != codes[_BREAK]
+    begins = word & (np.arange(len(words)) < np.repeat(np.cumsum(sizes), sizes) - (LONGEST - 1))
+    for i in range(1, width):
+        begins[:-i] &= word[i:]
+    if known is not None and chunks:
+        common = in_bitmap(known, windows(code, width - 1))
+        begins[: common.size - 1] &= common[:-1] & common[1:]
+    at, row = np.flatnonzero(begins), np.repeat(np.arange(len(chunks)), sizes)[begins]
+    keys = mix(windows_at(code, at, width) ^ langs[row].astype(np.uint64))
+    _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+    found = [b" ".join(words[i : i + width]) for i in at[first].tolist()] if width > 1 else [words[i] for i in at[first].tolist()]
+    return langs[row[first]], found, np.bincount(same, times[row], first.size).astype(np.int64)
 
 
 def _bitmap(known: DataFrame, width: int) -> np.ndarray:

@@ -36,7 +36,7 @@ def plain(rows, least: int, most: int) -> list[tuple]:
 @pytest.mark.parametrize("chunk_words", [1, 4, 32])
 def test_counts_equal_those_of_all_texts(spark, monkeypatch, chunk_words):
     monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk_words)
-    monkeypatch.setattr(phrases, "_HELD", 50)
+    monkeypatch.setattr(phrases, "_BYTES", 2000)
     draw = np.random.default_rng(3)
     words = ["a", "B", "c,", "D.e", "é", "É", "f!?", "g\t", "h\n", "\x0b", "\xa0i", "j"]
     rows = [(" ".join(draw.choice(words, draw.integers(0, 60), p=np.arange(12, 0, -1) / 78)), ["x", "y", None][i % 3]) for i in range(60)]
