@@ -17,7 +17,7 @@ from clickstar.functions.text import all_present
 from clickstar.jobs.common import event_batches, landing, load_runs, shop_events
 from clickstar.operators import cleaning
 from clickstar.operators.dimensions import build_dimension
-from clickstar.operators.fact import LOOKUP_FIELDS, build_fact, drop_reason, lookup
+from clickstar.operators.fact import LOOKUP_FIELDS, build_fact, drop_reason, lookup, lookup_hot
 from clickstar.operators.windows import preview, rank_duplicates
 from clickstar.schemas import BRAND, CATEGORY, DIMENSIONS, EVENT, LANDING_COLUMNS, LOAD_ID, PRODUCT, USER
 
@@ -109,7 +109,7 @@ def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing(spark, data_dir)
-    return lookup(rows, build_dimension(rows, BRAND), BRAND.keys, BRAND.key_col)
+    return lookup_hot(rows, build_dimension(rows, BRAND), BRAND.keys, BRAND.key_col)
 
 
 def lookup_event(spark: SparkSession, data_dir: str) -> DataFrame:

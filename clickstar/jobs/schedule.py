@@ -62,7 +62,7 @@ def schedule_dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension as it stood at the history cut-off."""
     star = schedule_star(spark, data_dir)
-    return as_of(star.stored(USER.name), ts=HISTORY_CUTOFF).select(*USER.columns)
+    return as_of(star, USER.name, ts=HISTORY_CUTOFF).select(*USER.columns)
 
 
 def table_restore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def dimension_time_travel_restore(spark: SparkSession, data_dir: str) -> DataFra
     """The product dimension restored to two hours before "now", numbered per product id."""
     star = schedule_star(spark, data_dir)
     restored = restore(star, "dim_product", ts=lookback_instant(RECOVERY_NOW))
-    return rank_duplicates(restored.drop(LOAD_ID, LOADED_AT), ["product_id"])
+    return rank_duplicates(restored, ["product_id"])
 
 
 def star_consistent_restore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Lookups are inner equi-joins with plain ``=``: a row whose brand, event
 instant or type, user or session is NULL finds no dimension row and is dropped.
-Product, category and price pass through unjoined.  The join strategy is left to
-Spark: the brand dimension is small and is broadcast by Spark's size check,
-the event and user dimensions grow with the data and are shuffle-joined, with
-adaptive execution splitting hot keys.
+Product, category and price pass through unjoined.  A third of all rows can have
+one brand, so rows are not dealt out by brand: the brand dimension is measured, and
+broadcast if it is small enough, else joined with the hot brands spread.  The event
+and user dimensions grow with the data and are shuffle-joined.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from clickstar.functions.text import all_present, keys_equal
 from clickstar.operators.merge import new_rows
 from clickstar.schemas import BRAND, EVENT, FACT_COLUMNS, LOAD_ID, USER
 
+# Bytes of a dimension that are sent to every task at most.
+MOST_BROADCAST = 32 << 20
 # Landing fields whose NULL drops a row from the fact, in reporting order.
 LOOKUP_FIELDS = ("brand", "event_time", "event_type", "user_id", "user_session")
 
@@ -30,9 +32,25 @@ def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], key_col: str) ->
     return df.join(right, keys, "inner").select(*df.columns, key_col)
 
 
+def lookup_hot(df: DataFrame, dim: DataFrame, keys: Sequence[str], key_col: str, spread: int = 32) -> DataFrame:
+    """As ``lookup``, where single keys may hold a large share of ``df``.
+
+    The text and keys of ``dim`` are measured. Up to ``MOST_BROADCAST`` bytes they are sent to all
+    tasks; a larger ``dim`` is repeated ``spread`` times, and the rows of each key are dealt to as many tasks.
+    """
+    keys = list(keys)
+    right = dim.where(all_present(keys)).select(*keys, key_col)
+    size = right.agg(F.sum(sum((F.octet_length(F.col(k).cast("string")) for k in keys), F.lit(32)))).first()[0] or 0
+    if size <= MOST_BROADCAST:
+        return lookup(df, F.broadcast(dim), keys, key_col)
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(spread)).cast("int"))
+    copies = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return salted.join(copies, [*keys, "__salt"]).select(*df.columns, key_col)
+
+
 def resolve(landing: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Landing rows with their brand, event and user keys, other columns kept."""
-    with_brand = lookup(landing, dims[BRAND.name], BRAND.keys, BRAND.key_col)
+    with_brand = lookup_hot(landing, dims[BRAND.name], BRAND.keys, BRAND.key_col)
     with_event = lookup(with_brand, dims[EVENT.name], EVENT.keys, EVENT.key_col)
     return lookup(with_event, dims[USER.name], USER.keys, USER.key_col)
 

@@ -6,7 +6,7 @@ window is a range condition; rather than compare every file with every run,
 each run window is spread over the calendar days it covers and files join it
 on their arrival day, then the exact bounds are checked.  The day table has
 one row per run and covered day, so its size is bounded by the schedule, not
-by the data; it is broadcast only after that size is checked.
+by the data.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from clickstar.schemas import LOAD_ID, LOADED_AT
 
-# Largest day table broadcast to the file join; beyond it Spark picks the join.
-MAX_BROADCAST_RUN_DAYS = 2_000_000
-
 
 def run_windows(runs: DataFrame) -> DataFrame:
     """load_id, run_at and prev_run_at (NULL for the first load)."""
@@ -40,8 +37,6 @@ def assign_files(files: DataFrame, runs: DataFrame) -> DataFrame:
             F.sequence(F.to_date(F.coalesce("prev_run_at", "run_at")), F.to_date("run_at"))
         ).alias("day"),
     )
-    if days.count() <= MAX_BROADCAST_RUN_DAYS:
-        days = F.broadcast(days)
     f = files.select("file_id", "arrived_at", F.greatest(F.to_date("arrived_at"), F.lit(first_day)).alias("day"))
     in_window = (F.col("prev_run_at").isNull() | (F.col("arrived_at") > F.col("prev_run_at"))) & (
         F.col("arrived_at") <= F.col("run_at")

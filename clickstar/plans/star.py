@@ -4,7 +4,9 @@ Layout under a star root: one Parquet folder per table (``dim_event`` ...
 ``fact_price``) partitioned by ``load_id``, plus ``_loads``, the log of finished
 loads.  Load ``n`` merges against the rows of loads before ``n`` and overwrites
 only partition ``n`` of each table, dimensions first and the fact last, then
-logs itself.  Running a load again with the same id and batch therefore leaves
+logs itself.  ``_batches`` numbers the batches that come without a load id.  Facts
+also lie by the week of their event: a load compares its rows only with facts of
+the weeks that it holds events of.  Running a load again with the same id and batch therefore leaves
 every table unchanged, and a load that stopped half-way is repaired by running
 it again.
 
@@ -29,12 +31,15 @@ from clickstar.operators.dimensions import dimension_additions
 from clickstar.operators.fact import build_fact, fact_additions
 from clickstar.schemas import (
     DIMENSIONS,
+    EVENT_WEEK,
     FACT_COLUMNS,
     FACT_NAME,
     LANDING_COLUMNS,
     LOAD_ID,
     LOADED_AT,
+    STAMPS,
     STAR_TABLES,
+    partition_columns,
     table_schema,
 )
 from clickstar.session import cut_lineage
@@ -50,6 +55,11 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+BATCHES_NAME = "_batches"
+BATCHES_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), *LOG_SCHEMA.fields[1:]])
+_SCHEMAS = {LOG_NAME: LOG_SCHEMA, BATCHES_NAME: BATCHES_SCHEMA}
+
+
 class Star:
     """The star tables under one root folder."""
 
@@ -62,8 +72,11 @@ class Star:
 
     def stored(self, name: str) -> DataFrame:
         """All stored rows of a table, stamps included."""
-        schema = LOG_SCHEMA if name == LOG_NAME else table_schema(name, stamped=True)
-        return read_table(self.spark, self.path(name), schema)
+        return read_table(self.spark, self.path(name), _SCHEMAS.get(name) or table_schema(name, stamped=True))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Write stamped rows of a star table, replacing the partitions that they belong to."""
+        append_load(rows, self.path(name), partition_by=partition_columns(name))
 
     def read(self, name: str, before: int | None = None, upto: int | None = None, stamps: bool = False) -> DataFrame:
         """A table restricted to loads ``< before`` and/or ``<= upto``; the filter prunes partitions."""
@@ -72,7 +85,7 @@ class Star:
             df = df.where(F.col(LOAD_ID) < before)
         if upto is not None:
             df = df.where(F.col(LOAD_ID) <= upto)
-        return df if stamps else df.drop(LOAD_ID, LOADED_AT)
+        return df if stamps else df.drop(*STAMPS)
 
     def tables(self, upto: int | None = None) -> dict[str, DataFrame]:
         return {name: self.read(name, upto=upto) for name in STAR_TABLES}
@@ -81,6 +94,15 @@ class Star:
         """The log of finished loads: load_id, loaded_at, batch_rows."""
         return self.stored(LOG_NAME)
 
+    def number_batch(self, batch: str) -> tuple[int, _dt.datetime]:
+        """The load id and time of a batch that came without them: those it got before, else the next id that no load has."""
+        known = self.stored(BATCHES_NAME)
+        found = known.where(F.col("batch") == batch).select(LOAD_ID, LOADED_AT).first()
+        if found is None:
+            found = self.loaded().select(LOAD_ID).union(known.select(LOAD_ID)).agg(F.coalesce(F.max(LOAD_ID), F.lit(0)) + 1).first()[0], _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
+            append_load(self.spark.createDataFrame([(batch,)], "batch string"), self.path(BATCHES_NAME), *found)
+        return found[0], found[1]
+
 
 def _stamp_map(loads: list[tuple[int, _dt.datetime, int]]):
     pairs = []
@@ -125,16 +147,18 @@ def apply_loads(
             done.result()
 
     dims = {spec.name: star.read(spec.name, upto=last) for spec in DIMENSIONS}
-    resolved = build_fact(batch, dims, extra=[LOAD_ID])
+    with_week = batch.withColumn(EVENT_WEEK, F.trunc(F.to_date("event_time"), "week"))
+    weeks = [r[0] for r in with_week.select(EVENT_WEEK).distinct().collect() if r[0] is not None]
+    resolved = build_fact(with_week, dims, extra=[EVENT_WEEK, LOAD_ID])
     multi = len(loads) > 1
     if multi:
         resolved = cut_lineage(resolved)
-    added = fact_additions(star.read(FACT_NAME, before=first), resolved, null_safe, multi_load=multi)
-    fact_out = added.withColumn(LOADED_AT, stamps[F.col(LOAD_ID)])
-    if multi:
-        fact_out = fact_out.repartitionByRange(LOAD_ID, "event_id")
-    clear_loads(star.read(FACT_NAME), star.path(FACT_NAME), ids)
-    append_load(fact_out, star.path(FACT_NAME), columns=FACT_COLUMNS)
+    # Equal facts have one event, so facts of other weeks match nothing and are not read.
+    existing = star.read(FACT_NAME, before=first, stamps=True).where(F.col(EVENT_WEEK).isin(weeks))
+    added = fact_additions(existing, resolved, null_safe, multi_load=multi)
+    fact_out = added.withColumn(LOADED_AT, stamps[F.col(LOAD_ID)]).repartitionByRange(LOAD_ID, EVENT_WEEK, "event_id")
+    clear_loads(star.stored(FACT_NAME), star.path(FACT_NAME), ids, partition_columns(FACT_NAME))
+    star.append(FACT_NAME, fact_out)
 
     log = spark.createDataFrame([(rows, at, n) for n, at, rows in loads], LOG_SCHEMA)
     append_load(log, star.path(LOG_NAME), columns=["batch_rows"])

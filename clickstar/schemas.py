@@ -109,8 +109,13 @@ USER = Dimension("dim_user", ("user_id", "user_session"), ("user_sk", "user_id",
 DIMENSIONS = (EVENT, PRODUCT, CATEGORY, BRAND, USER)
 
 FACT_NAME = "fact_price"
+# Monday of the week of a fact's event. Facts lie by it, so that a merge reads only weeks that its batch has events of.
+EVENT_WEEK = "event_week"
 FACT_COLUMNS = ("event_id", "product_id", "category_id", "brand_id", "user_sk", "price")
 
+# What a stored row carries besides its table's own columns.
+STAMPS = (LOADED_AT, EVENT_WEEK, LOAD_ID)
+
 # Every star table, dimensions first: the order in which a load writes them.
 STAR_TABLES = tuple(d.name for d in DIMENSIONS) + (FACT_NAME,)
 
@@ -141,10 +146,17 @@ def table_columns(name: str) -> tuple[str, ...]:
 
 
 def table_schema(name: str, stamped: bool = False) -> T.StructType:
-    """Spark schema of a star table; ``stamped`` adds loaded_at and load_id."""
+    """Spark schema of a star table; ``stamped`` adds loaded_at and load_id, and the fact's event week."""
     fields = [T.StructField(c, _TYPES[c]) for c in table_columns(name)]
+    if stamped and name == FACT_NAME:
+        fields.append(T.StructField(EVENT_WEEK, T.DateType()))
     return T.StructType(fields + (STAMP_FIELDS if stamped else []))
 
 
+def partition_columns(name: str) -> tuple[str, ...]:
+    """The columns that a stored star table is partitioned by."""
+    return (LOAD_ID, EVENT_WEEK) if name == FACT_NAME else (LOAD_ID,)
+
+
 def dimension(name: str) -> Dimension:
     return next(d for d in DIMENSIONS if d.name == name)

@@ -56,6 +56,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Full names of the folders directly inside ``folder``."""
+    fs, p = file_system(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = file_system(spark, path)
     fs.mkdirs(p)

@@ -1,7 +1,7 @@
 """Stored tables: create-or-replace, stamped appends and reads.
 
-A star table is a Parquet folder partitioned by ``load_id``; every row also
-carries ``loaded_at``.  Appending a load writes only that load's partition with
+A star table is a Parquet folder partitioned by ``load_id`` (the fact also by the
+week of the event); every row also carries ``loaded_at``.  Appending a load writes only that load's partition with
 dynamic partition overwrite, so repeating a load replaces its rows instead of
 doubling them and leaves every other load untouched.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.schemas import LOAD_ID, LOADED_AT
-from clickstar.session import file_system, move_path, path_exists
+from clickstar.session import file_system, list_folders, move_path, path_exists
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
@@ -39,8 +39,10 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write ``df`` beside the table at ``path``, then put it in the table's place.
 
     Until all rows are written the old table stays as it is. It is then moved to a folder beside the new one,
-    named ``<path>.replaced-<id>``, for the caller to keep or delete.
+    named ``<path>.replaced-<id>``, for the caller to keep or delete. If this stops between the two moves, the
+    next read or replace puts the new table in place first.
     """
+    finish_replace(df.sparkSession, path)
     spark, change = df.sparkSession, uuid.uuid4().hex
     old, new = path.rstrip("/"), f"{path.rstrip('/')}.new-{change}"
     df.write.partitionBy(*partition_by).parquet(new)
@@ -50,13 +52,26 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark.catalog.refreshByPath(old)
 
 
+def finish_replace(spark: SparkSession, path: str) -> None:
+    """Put a fully written table in place whose replace stopped after the old one was moved away."""
+    table = path.rstrip("/")
+    if path_exists(spark, table):
+        return
+    parent, name = table.rsplit("/", 1)
+    beside = {folder.rstrip("/").rsplit("/", 1)[-1] for folder in list_folders(spark, parent)}
+    for change in (folder.removeprefix(f"{name}.replaced-") for folder in beside if folder.startswith(f"{name}.replaced-")):
+        if f"{name}.new-{change}" in beside:
+            move_path(spark, f"{table}.new-{change}", table)
+            return
+
+
 def append_load(
     df: DataFrame,
     path: str,
     load_id: int | None = None,
     loaded_at=None,
     columns: Sequence[str] | None = None,
-    sort_within: Sequence[str] = (),
+    partition_by: Sequence[str] = (LOAD_ID,),
 ) -> None:
     """Append rows by column list, stamped with ``load_id`` and ``loaded_at``.
 
@@ -74,30 +89,33 @@ def append_load(
         )
     else:
         df = df.select(*cols, F.col(LOADED_AT).cast("timestamp_ntz"), F.col(LOAD_ID).cast("long"))
-    if sort_within:
-        df = df.sortWithinPartitions(LOAD_ID, *sort_within)
     if load_id is not None:
         df.drop(LOAD_ID).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_ID}={load_id}")
         return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def clear_loads(like: DataFrame, path: str, load_ids: Sequence[int]) -> None:
+def clear_loads(like: DataFrame, path: str, load_ids: Sequence[int], partition_by: Sequence[str] = (LOAD_ID,)) -> None:
     """Empty the partitions of the given loads where they exist, so that a retry without rows for them keeps none."""
-    empty = like.sparkSession.createDataFrame([], like.schema).drop(LOAD_ID)
+    spark = like.sparkSession
+    empty = spark.createDataFrame([], like.schema).drop(*partition_by)
     for n in load_ids:
-        partition = f"{path.rstrip('/')}/{LOAD_ID}={n}"
-        if path_exists(like.sparkSession, partition):
+        partitions = [f"{path.rstrip('/')}/{LOAD_ID}={n}"]
+        partitions = [p for p in partitions if path_exists(spark, p)]
+        for _ in partition_by[1:]:
+            partitions = [inner for p in partitions for inner in list_folders(spark, p)]
+        for partition in partitions:
             empty.write.mode("overwrite").parquet(partition)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with a fixed schema; a table never written reads as empty."""
+    finish_replace(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

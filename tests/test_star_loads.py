@@ -148,7 +148,7 @@ def test_as_of_equals_replay_of_earlier_loads(spark, sf0001):
     k = 40
     part = replay_schedule(spark, scratch_path(spark, "t-part"), batches.where(F.col(LOAD_ID) <= k))
     for name in STAR_TABLES:
-        assert same_bag(spark_rows(as_of(full.stored(name), load_id=k)), spark_rows(part.read(name))), name
+        assert same_bag(spark_rows(as_of(full, name, load_id=k)), spark_rows(part.read(name))), name
 
 
 def test_restore_then_reload_rebuilds_the_same_star(spark, sf0001):
