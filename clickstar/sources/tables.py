@@ -103,7 +103,7 @@ def append_load(
 def clear_loads(like: DataFrame, path: str, load_ids: Sequence[int], partition_by: Sequence[str] = (LOAD_ID,)) -> None:
     """Empty the partitions of the given loads where they exist, so that a retry without rows for them keeps none."""
     spark = like.sparkSession
-    empty = spark.createDataFrame([], like.schema).drop(*partition_by)
+    empty = _no_rows(spark, like.schema).drop(*partition_by)
     for n in load_ids:
         partitions = [f"{path.rstrip('/')}/{LOAD_ID}={n}"]
         partitions = [p for p in partitions if path_exists(spark, p)]
@@ -113,9 +113,14 @@ def clear_loads(like: DataFrame, path: str, load_ids: Sequence[int], partition_b
             empty.write.mode("overwrite").parquet(partition)
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table, made by Spark alone."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with a fixed schema; a table never written reads as empty."""
     finish_replace(spark, path)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path)

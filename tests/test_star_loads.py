@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstar.jobs.common import schedule_batches
 from clickstar.jobs.merges import merged_fact
+from clickstar.operators import fact
 from clickstar.operators.cleaning import apply_null_tokens, fill_null
 from clickstar.plans.history import as_of, restore, restore_star
 from clickstar.plans.star import Star, apply_loads, bootstrap_star, load_star, replay_schedule, table_counts
@@ -121,14 +122,14 @@ def test_set_based_replay_equals_one_load_at_a_time(spark, sf0001):
 
 def test_every_fact_key_resolves_and_keys_are_unique(spark, sf0001):
     star = replay_schedule(spark, scratch_path(spark, "t-keys"), schedule_batches(spark, sf0001))
-    fact = star.read(FACT_NAME)
+    facts = star.read(FACT_NAME)
     for spec in DIMENSIONS:
         if spec.key_col is None:
             continue
         dim = star.read(spec.name)
         assert dim.select(spec.key_col).distinct().count() == dim.count()
-        if spec.key_col in fact.columns:
-            assert fact.join(dim, spec.key_col, "left_anti").count() == 0
+        if spec.key_col in facts.columns:
+            assert facts.join(dim, spec.key_col, "left_anti").count() == 0
 
 
 def test_null_safe_replay_of_a_batch_adds_nothing(spark, sf0001):
@@ -194,3 +195,12 @@ def test_late_events_report_is_consistent(spark, sf0001):
     assert sum(r["batch_rows"] for r in rows) == batches.count()
     star = schedule_star(spark, sf0001)
     assert sum(r["late_pairs_added"] for r in rows) <= star.read("dim_event").count()
+
+
+def test_lookups_of_a_hot_brand_agree_whether_broadcast_or_spread(spark, monkeypatch):
+    rows = spark.createDataFrame([("other" if i % 3 else f"b{i}", i) for i in range(90)] + [(None, 0)], "brand string, n long")
+    dim = rows.select("brand").distinct().withColumn("brand_id", F.length("brand").cast("long"))
+    small = spark_rows(fact.lookup_hot(rows, dim, ["brand"], "brand_id"))
+    monkeypatch.setattr(fact, "MOST_BROADCAST", 0)
+    large = spark_rows(fact.lookup_hot(rows, dim, ["brand"], "brand_id"))
+    assert len(small) == 90 and same_bag(small, large)
