@@ -24,6 +24,8 @@ from clickstar.session import cut_lineage
 LEAST_SHARED_BYTES = 1000
 RECORDS_PER_ARCHIVE = 2000
 CAPTURES_PER_RANGE = 20_000
+#: Seconds from 1970 to the year 10000.
+_DATED = 253_402_300_800
 _END = "\r\n\r\n"
 _PRINTED = "".join(map(chr, range(33, 127)))
 #: Fields of an index line; the first three give its place in the history.
@@ -35,13 +37,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of the rows with equal payloads of ``LEAST_SHARED_BYTES`` UTF-8 bytes or more, the one with the largest
     id keeps the payload and the others refer to it. A null payload is empty, a null URL is written as
-    ``about:blank``. Ids number the captures in time, and a record's date is its id in seconds since 1970.
+    ``about:blank``. Ids number the captures in time, and a record's date is its id in seconds since 1970; ids past
+    the year 9999 start again from 1970, so that hashed ids have dates too. Rows that repeat an id are records of their own.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(payload_col, F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= LEAST_SHARED_BYTES, F.sha1(F.col("payload").cast("binary"))))
     keepers = rows.where("digest is not null").groupBy("digest").agg(F.max("id").alias("keeper"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = rows.select("id", "digest").join(keepers, "digest").where("id < keeper").select("id", "keeper").distinct()
-    records = rows.drop("digest").join(revisits, "id", "left").mapInArrow(_records, "value string")
+    revisits = rows.select("id", "digest").join(keepers, "digest").where("id < keeper").select("id", "digest", "keeper").distinct()
+    records = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "payload", "keeper").mapInArrow(_records, "value string")
     records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
 
 
@@ -132,7 +135,7 @@ def _record(id: int | None, url: str | None, payload: str, keeper: int | None) -
 
 
 def _date(seconds: int) -> str:
-    return (datetime(1970, 1, 1) + timedelta(seconds=seconds)).isoformat() + "Z"
+    return (datetime(1970, 1, 1) + timedelta(seconds=seconds % _DATED)).isoformat() + "Z"
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

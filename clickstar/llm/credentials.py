@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from clickstar.session import cut_lineage
 
-#: Kind, pattern, the group whose length counts, and that length at least. In this order at one place.
+#: Kind, pattern, the group whose length counts, and that length at least. In this order at one place. Only of
+#: the first may a match be too short; it still uses up its text.
 KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    ("access", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]+", 0, 16),
+    ("access", "AKIA[A-Z0-9]{14,}", 0, 18),
+    ("hex", "[0-9a-f]{16,}", 0, 16),
 )
 #: What the tests look at: long strings of the alphabets that credentials are written in.
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
@@ -22,15 +23,15 @@ _LOWER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 _ALL = _LOWER.upper() + _LOWER + _DIGITS + "+/-_"
 #: Alphabet, and the form of a string in it. The first that fits is taken; characters outside the alphabet only separate.
 ENCODINGS = (
-    ("0123456789ABCDEF", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+(?:-[0-9A-F]+)*$"),
-    ("0123456789abcdef", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+(?:-[0-9a-f]+)*$"),
+    ("0123456789ABCDEF", "^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+(?:-[0-9A-F]+)*+$"),
+    ("0123456789abcdef", "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+(?:-[0-9a-f]+)*+$"),
     (_LOWER.upper() + "234567", "^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$"),
     (_LOWER + "234567", "^(?=.*[2-7])(?=.*[a-z])[a-z2-7]+=*$"),
-    (_LOWER.upper() + _DIGITS, "^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+(?:[-_][A-Z0-9]+)*=*$"),
-    (_LOWER + _DIGITS, "^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+(?:[-_][a-z0-9]+)*=*$"),
-    (_LOWER, "^[a-z]+(?:[-_][a-z]+)*=*$"),
-    (_LOWER.upper(), "^[A-Z]+(?:[-_][A-Z]+)*=*$"),
-    (_LOWER.upper() + _LOWER, "^[A-Za-z]+(?:[-_][A-Za-z]+)*=*$"),
+    (_LOWER.upper() + _DIGITS, "^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+(?:[-_][A-Z0-9]+)*+=*$"),
+    (_LOWER + _DIGITS, "^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+(?:[-_][a-z0-9]+)*+=*$"),
+    (_LOWER, "^[a-z]+(?:[-_][a-z]+)*+=*$"),
+    (_LOWER.upper(), "^[A-Z]+(?:[-_][A-Z]+)*+=*$"),
+    (_LOWER.upper() + _LOWER, "^[A-Za-z]+(?:[-_][A-Za-z]+)*+=*$"),
     (_ALL, ""),
 )
 #: Characters of its alphabet that a string needs for the tests.
@@ -60,8 +61,11 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     known = F.flatten(F.array(*(_spans(text, pattern, i, kind, group, least) for i, (kind, pattern, group, least) in enumerate(KINDS))))
     strings = _spans(text, CANDIDATE, len(KINDS), "random", 0, 20)
     found = docs.select(F.col(id_col).alias("id"), F.sort_array(known).alias("known"), strings.alias("strings"))
-    free = F.filter("strings", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    found = cut_lineage(found.withColumn("strings", free).withColumn("row", F.monotonically_increasing_id()))
+    # Known keys without a name lie inside a string; only named ones need their places compared.
+    bare = "|".join(pattern for _, pattern, _, _ in KINDS[1:])
+    named = F.filter("known", lambda k: k["rank"] == 0)
+    free = F.filter("strings", lambda s: ~s["value"].rlike(bare) & ~F.exists("named", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    found = cut_lineage(found.withColumn("named", named).withColumn("strings", free).drop("named").withColumn("row", F.monotonically_increasing_id()))
 
     tested = _tested(found.select("row", F.explode("strings").alias("s")))
     random = tested.groupBy("row").agg(F.collect_list(F.struct("s.start", "s.rank", "s.end", "s.kind")).alias("random"))
@@ -94,10 +98,9 @@ def _spans(text: Column, pattern: str, rank: int, kind: str, group: int, least:
             ).otherwise(done["out"]).alias("out"),
         ),
     )["out"]
-    long_enough = pattern.removesuffix("+") + f"{{{least},}}" if pattern.startswith("[") and pattern.endswith("+") else pattern
     if kind == "random":
-        return F.when(text.rlike(long_enough), spans).otherwise(_none("value:string"))
-    return F.when(text.rlike(long_enough), F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))).otherwise(_none())
+        return F.when(text.rlike(pattern), spans).otherwise(_none("value:string"))
+    return F.when(text.rlike(pattern), F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))).otherwise(_none())
 
 
 def _none(*more: str) -> Column:
@@ -116,19 +119,25 @@ def _tested(strings: DataFrame) -> DataFrame:
     longest = "aggregate(split(s.value, '[-_=]'), '', (most, x) -> if(length(x) > length(most), x, most))"
     alphabet = F.coalesce(*(F.when(F.col("value").rlike(form), F.lit(letters)) for letters, form in ENCODINGS))
     expected_pairs = F.coalesce(*(F.when(F.col("alphabet") == letters, F.lit(_pair_share(letters))) for letters, _ in ENCODINGS))
+    # Spark would put what a value is made of in place of the value, and make it anew for each item of a list.
+    lettered = cut_lineage(
+        strings.withColumn("value", F.expr(f"if(length({longest}) >= {LEAST_CODES}, {longest}, s.value)")).withColumns({"alphabet": alphabet, "letters": F.expr("filter(split(value, ''), c -> c <> '')")})
+    )
     coded = (
-        strings.withColumn("value", F.expr(f"if(length({longest}) >= {LEAST_CODES}, {longest}, s.value)")).withColumn("alphabet", alphabet)
-        .withColumn("codes", F.expr("filter(transform(filter(split(value, ''), c -> c <> ''), c -> locate(c, alphabet) - 1), c -> c >= 0)"))
+        lettered
+        .withColumn("codes", F.expr("filter(transform(letters, c -> locate(c, alphabet) - 1), c -> c >= 0)"))
         .withColumns({"n": F.size("codes"), "k": F.length("alphabet"), "pair_share": expected_pairs}).where(F.col("n") >= LEAST_CODES)
     )
     squares = "aggregate(transform(array_distinct(codes), c -> size(filter(codes, x -> x = c))), 0D, (t, m) -> t + m * m)"
     high = "transform(codes, c -> c * 2 >= k)"
+    shares = cut_lineage(
+        cut_lineage(coded).withColumns({"chi": F.expr(f"{squares} * k / n - n"), "high": F.expr(high), "mean": F.expr("aggregate(codes, 0D, (t, c) -> t + c) / n")})
+    )
     moments = (
-        coded.withColumns({"chi": F.expr(f"{squares} * k / n - n"), "high": F.expr(high), "mean": F.expr("aggregate(codes, 0D, (t, c) -> t + c) / n")})
-        .withColumns({
+        shares.withColumns({
             "above": F.expr("cast(size(filter(high, h -> h)) as double)"),
             "runs": F.expr("1 + size(filter(sequence(1, n - 1), i -> high[i] <> high[i - 1]))"),
-            "pairs": F.expr(f"size(filter(sequence(1, length(value) - 1), i -> locate(lower(substring(value, i, 2)), '{' '.join(PAIRS)}') > 0))"),
+            "pairs": F.expr(f"size(filter(sequence(1, size(letters) - 1), i -> locate(lower(letters[i - 1] || letters[i]), '{' '.join(PAIRS)}') > 0))"),
             "spread": F.expr("aggregate(codes, 0D, (t, c) -> t + (c - mean) * (c - mean))"),
             "together": F.expr("aggregate(sequence(1, n - 1), 0D, (t, i) -> t + (codes[i] - mean) * (codes[i - 1] - mean))"),
         })

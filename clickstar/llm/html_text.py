@@ -3,7 +3,8 @@
 A node's density is its characters per tag, lowered where links hold much of its text. The node whose
 children have the largest sum of densities holds the article. The least density on the way to it from the
 body is the threshold for what else on that way belongs to the article. Names of classes and the like only
-lower the density of what they mark; what holds the article is never dropped for them.
+lower the density of what they mark, so a marked wrapper around the article stays. Marked parts inside the
+article go, however dense they are, unless they hold its title.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ DROPPED = frozenset(
     "head title script style noscript template svg math canvas iframe object audio video map button select textarea".split()
 )
 OUTER = frozenset("form dialog nav aside footer".split())
-#: What a mark leaves of a density.
-MARKED_SHARE = 0.2
+#: What a mark leaves of a density: one of layout, and one of text by others.
+MARKED_SHARE, FOREIGN_SHARE = 0.2, 0.02
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in a class, id or role that mark what surrounds an article.
@@ -36,6 +37,8 @@ MARKED = re.compile(
     r"disqus\w*|respond|cookie\w*|consent|notice\w*|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommend\w*|pagination|pager|"
     r"contentinfo|complementary|navigation|search)(?:$|[\s_-])", re.IGNORECASE,
 )
+#: The marks of text by others: adverts and comments.
+FOREIGN = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|comment\w*|disqus\w*|respond)(?:$|[\s_-])", re.IGNORECASE)
 _CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -59,12 +62,13 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str,
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "article", "dropped", "outer", "marked", "weight", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "article", "foreign", "dropped", "outer", "marked", "weight", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False, outer: bool = False, marked: bool = False):
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False, outer: bool = False, marked: bool = False, foreign: bool = False):
         self.tag, self.parent, self.dropped, self.outer, self.marked = tag, parent, dropped, outer, marked
-        self.weight = (parent.weight if parent else 1.0) * (MARKED_SHARE if outer or marked else 1.0)
-        self.article = tag in ("article", "main") or parent is not None and parent.article
+        self.weight = (parent.weight if parent else 1.0) * (FOREIGN_SHARE if foreign else MARKED_SHARE if outer or marked else 1.0)
+        self.foreign = foreign or parent is not None and parent.foreign
+        self.article = not self.foreign and (tag in ("article", "main") or parent is not None and parent.article)
         self.parts: list[_Node | str] = []
 
 
@@ -86,7 +90,8 @@ class _Tree(HTMLParser):
         marks = [f" {value} " for name, value in attrs if name in ("class", "id", "role") and value]
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in (value or "").replace(" ", "") for name, value in attrs)
         outer = tag in OUTER or tag == "header" and not self.at.article
-        node = _Node(tag, self.at, tag in DROPPED or hidden, outer, tag not in ("article", "main") and any(map(MARKED.search, marks)))
+        foreign = any(map(FOREIGN.search, marks))
+        node = _Node(tag, self.at, tag in DROPPED or hidden, outer, foreign or tag not in ("article", "main") and any(map(MARKED.search, marks)), foreign)
         self.at.parts.append(node)
         self.at = node
 
@@ -107,6 +112,11 @@ class _Tree(HTMLParser):
         if node.parent:
             self.at = node.parent
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section up to the next ``>``, as browsers do; the parser stops at kinds it does not know."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
@@ -120,7 +130,7 @@ def main_text(html: str) -> str:
         node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
         nodes += [p for p in node.parts if not isinstance(p, str)]
     _measure(nodes)
-    articles = [n for n in nodes if n.tag in ("article", "main") and n.chars]
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.article and n.chars]
     # Where a page names its article, the text is in there.
     best = max((n for n in reversed(nodes) if n.article or not articles), key=lambda n: n.total * n.weight)
     if not articles and best.weight < 1 and best.chars <= best.link_chars:
@@ -169,7 +179,7 @@ def _write(top: _Node, way: set[int], wholes: set[int], named: bool, least: floa
         if id(part) in way:
             return True
         if inside:
-            return not part.outer and (not part.marked or part.density >= least or _heading(part))
+            return not part.outer and (not part.marked or _heading(part))
         return not named and not part.outer and not part.marked and part.density >= least
 
     stack: list[tuple] = [(top, False)]
@@ -187,4 +197,9 @@ def _write(top: _Node, way: set[int], wholes: set[int], named: bool, least: floa
 
 def _heading(node: _Node) -> bool:
     """Whether the node holds the title of the article."""
-    return node.tag == "h1" or any(_heading(p) for p in node.parts if not isinstance(p, str))
+    nodes = [node]
+    for inner in nodes:
+        if inner.tag == "h1":
+            return True
+        nodes += [p for p in inner.parts if not isinstance(p, str)]
+    return False

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.components import connected_components
-from clickstar.llm.words import WordCodes, mix, texts, windows
+from clickstar.llm.words import WordCodes, code_bitmap, in_bitmap, mix, texts, windows
 from clickstar.session import cut_lineage
 
 BAND_ROWS = 4
@@ -125,8 +125,8 @@ def _similar_sets(docs: DataFrame, sole: DataFrame, width: int, percent: int) ->
         .join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
         .where(_estimate("bits_a", "bits_b", hashes) >= least).select("a", "b")
     )
-    needed = members.select("id").distinct()
-    sets = cut_lineage(_shingle_sets(docs.join(needed, "id", "left_semi"), width).dropDuplicates(["id"]))
+    needed = code_bitmap(members.select(F.xxhash64("id").alias("code")).distinct())
+    sets = cut_lineage(_shingle_sets(docs, needed, width).dropDuplicates(["id"]))
     links = cut_lineage(_confirm(likely, sets, percent))
 
     groups = connected_components(links).toDF("id", "component")
@@ -136,14 +136,19 @@ def _similar_sets(docs: DataFrame, sole: DataFrame, width: int, percent: int) ->
     return links.union(_confirm(_overlapping(sets.join(apart, "id"), percent), sets, percent))
 
 
-def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, needed: np.ndarray, width: int) -> DataFrame:
+    """The full sets of the documents whose ids the bitmap ``needed`` may hold. The texts of others are not even split."""
+    shared = docs.sparkSession.sparkContext.broadcast(needed)
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
+            held = in_bitmap(shared.value, batch.column("code").to_numpy().view(np.uint64))
+            batch = batch.filter(pa.array(held))
             sets = [np.unique(windows(codes.of(t.lower().split()), width)).view(np.int64) for t in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return docs.mapInArrow(collect, "id long, shingles array<long>")
+    return docs.where("id is not null").withColumn("code", F.xxhash64("id")).mapInArrow(collect, "id long, shingles array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -33,7 +33,7 @@ _NEXT, _SAME, _ALIKE = _SHAPES, _SHAPES + 1, _SHAPES + 2
 _DISAGREE, _DOUBT = -12.0, -5.0
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,7 +97,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
             out.append(("email", start, domain.end()))
         at = domain.end() if start < sign and domain else sign + 1
     if re.search("[0-9]", text):
-        out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+        out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x.lstrip("0") or "0") < 256 for x in m[0].split("."))]
         out += [("card", *m.span()) for m in _CARD.finditer(text) if _is_card(re.sub("[^0-9]", "", m[0]))]
         out += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
     return out
@@ -115,6 +115,8 @@ def _graph(text: str, base: list[tuple]) -> tuple | None:
     if not re.search("[0-9@]", text):
         return None
     places, shapes, labels, links, last, alike = [], [], [], [], {}, {}
+    # Spans of each kind, the next one last, so that tokens and spans are walked once.
+    known = [[(s, e) for k, s, e in reversed(base) if k == kind] for kind in LABELS]
     before = -2
     for i, m in enumerate(_TOKEN.finditer(text)):
         token = m[0]
@@ -126,7 +128,13 @@ def _graph(text: str, base: list[tuple]) -> tuple | None:
         places.append((m.start() + a, m.start() + b))
         marks = sum(1 << j for j, c in enumerate("@.-()+:") if c in token[a:b])
         shapes.append(min(len(digits), 31) * 128 + marks)
-        labels.append(next((LABELS.index(k) for k, s, e in base if s < m.end() and m.start() < e), 0))
+        label = 0
+        for i, spans in enumerate(known):
+            while spans and spans[-1][1] <= m.start():
+                spans.pop()
+            if not label and spans and spans[-1][0] < m.end():
+                label = i
+        labels.append(label)
         if before == i - 1:
             links.append((node - 1, node, _NEXT))
         look = digits[-7:] if len(digits) >= 7 else token[a:b].lower()

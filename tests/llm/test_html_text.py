@@ -28,3 +28,23 @@ def test_a_second_article_stays_and_links_to_others_do_not():
 
 def test_a_page_of_menus_has_no_text():
     assert main_text("<nav><a href=/>Home</a><a href=/b>News</a></nav><footer><a href=/c>Imprint</a></footer>") == ""
+
+
+OTHERS = "<p>" + "I was there and saw all of it happen with my own eyes last night. " * 5 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<article>{BODY}<div class=comments>{OTHERS}</div></article>",
+    f"<article>{BODY}<div class=advert>{OTHERS}</div></article>",
+    f"<main><article>{BODY}</article><section id=comments>{OTHERS * 3}</section></main>",
+    f"<main>{BODY}<section id=comments>{OTHERS * 3}</section></main>",
+    f"<div id=page><div class=text>{BODY}</div><div class=comments>{OTHERS * 4}</div></div>",
+    f"<div>{BODY}</div><div id=comments><article class=comment>{OTHERS * 3}</article></div>",
+])
+def test_comments_and_adverts_go_however_long_they_are(page):
+    assert main_text(page) == ALL
+
+
+def test_odd_markup_is_read_to_the_end():
+    assert main_text(f"<![x[ ><article>{BODY}</article>") == ALL
+    assert main_text("<article>" + "<div>" * 5000 + "deep" + "</div>" * 5000 + "</article>") == "deep"
