@@ -18,6 +18,7 @@ Large groups never become lists of all their pairs:
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,12 +139,13 @@ def _similar_sets(docs: DataFrame, sole: DataFrame, width: int, percent: int) ->
 
 def _shingle_sets(docs: DataFrame, needed: np.ndarray, width: int) -> DataFrame:
     """The full sets of the documents whose ids the bitmap ``needed`` may hold. The texts of others are not even split."""
-    shared = docs.sparkSession.sparkContext.broadcast(needed)
+    # Few of its bits are set, so it travels packed.
+    shared = docs.sparkSession.sparkContext.broadcast(zlib.compress(needed.tobytes(), 1))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        codes, bitmap = WordCodes(), np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
-            held = in_bitmap(shared.value, batch.column("code").to_numpy().view(np.uint64))
+            held = in_bitmap(bitmap, batch.column("code").to_numpy().view(np.uint64))
             batch = batch.filter(pa.array(held))
             sets = [np.unique(windows(codes.of(t.lower().split()), width)).view(np.int64) for t in texts(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
