@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from clickstar.session import cut_lineage
 
+#: Rows of a table of links that one task reads, if there are enough for all cores.
+TASK_LINKS = 500_000
+
+
+def settled(links: DataFrame) -> DataFrame:
+    """``links`` materialised, and read by no more tasks than their number needs.
+
+    Many passes go over such a table, and each task of a pass leaves files behind.
+    """
+    links = cut_lineage(links)
+    return links.coalesce(max(links.sparkSession.sparkContext.defaultParallelism, -(-links.count() // TASK_LINKS)))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked node with the smallest node reachable from it.
@@ -16,13 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the smallest neighbour, so that the graph becomes a set of stars in a number of passes that
     grows with the logarithm of the longest chain.
     """
-    links = cut_lineage(_downward(links))
+    links = settled(_downward(links))
     while not _are_stars(links):
         both = links.union(links.select("b", "a")).toDF("a", "b")
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = _downward(both.join(nearest, "a").where("b > a").select("b", "m"))
+        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        links = cut_lineage(_downward(large.join(lowest, "a").select("b", "m").union(lowest)))
+        links = settled(_downward(large.join(lowest, "a").select("b", "m").union(lowest)))
     return links.union(links.select("b", "b").distinct()).toDF("node", "component")
 
 

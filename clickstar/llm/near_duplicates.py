@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.components import connected_components
+from clickstar.llm.components import connected_components, settled
 from clickstar.llm.words import WordCodes, code_bitmap, in_bitmap, mix, texts, windows
 from clickstar.session import cut_lineage
 
@@ -53,7 +53,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     filled = signed.where("n > 0 and id is not null")
     firsts = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     sole = filled.groupBy("set_a", "set_b").agg(F.min_by(F.struct("id", "n", "bits", "bands"), "id").alias("s")).select("s.*")
-    links = _similar_sets(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), sole, width, percent)
+    links = _similar_sets(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), settled(sole), width, percent)
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
     return (
         signed.join(firsts.where("copies > 1"), ["set_a", "set_b"], "left")
@@ -113,7 +113,7 @@ def _similar_sets(docs: DataFrame, sole: DataFrame, width: int, percent: int) ->
 
     banded = sole.select("id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = cut_lineage(banded.join(shared, "key"))
+    members = settled(banded.join(shared, "key"))
     small, large = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
     mates = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key").where("a < b").select("a", "b")
     shares = large.groupBy("id").agg(F.sum("size").alias("shares"))
@@ -121,14 +121,16 @@ def _similar_sets(docs: DataFrame, sole: DataFrame, width: int, percent: int) ->
     spokes = large.join(hubs, "key").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
 
     bits = sole.select("id", "bits")
-    likely = (
+    likely = settled(
         mates.union(spokes).distinct()
         .join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
         .where(_estimate("bits_a", "bits_b", hashes) >= least).select("a", "b")
     )
-    needed = code_bitmap(members.select(F.xxhash64("id").alias("code")).distinct())
+    # Sets that are not likely to be similar are compared only in large buckets.
+    compared = likely.select("a").union(likely.select("b")).union(large.select("id")).toDF("id")
+    needed = code_bitmap(compared.select(F.xxhash64("id").alias("code")).distinct())
     sets = cut_lineage(_shingle_sets(docs, needed, width).dropDuplicates(["id"]))
-    links = cut_lineage(_confirm(likely, sets, percent))
+    links = settled(_confirm(likely, sets, percent))
 
     groups = connected_components(links).toDF("id", "component")
     placed = sole.select("id", "bands").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("key"))
