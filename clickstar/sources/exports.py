@@ -17,6 +17,8 @@ The ingest loads a file only when none of its lines is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,17 +137,31 @@ def check_files(lines: DataFrame, header: Column) -> DataFrame:
     return checked
 
 
-def ingest_files(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(landed rows with file_id, verdict per file): a file with any rejected line loads nothing."""
+def ingest_files(checked: DataFrame, text_fields: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(landed rows with file_id, verdict per file): a file with any rejected line loads nothing.
+
+    ``text_fields`` names raw fields that landing lacks and that the rows carry as text besides.
+    """
     verdicts = file_verdicts(checked)
     good = verdicts.where("loaded").select("file_id")
     rows = (
         checked.where(~F.col("__header"))
         .join(good, "file_id", "left_semi")
-        .select("file_id", *typed_columns(LANDING_SCHEMA, fill_brand=True))
+        .select("file_id", *typed_columns(LANDING_SCHEMA, fill_brand=True), *(_value(name).alias(name) for name in text_fields))
     )
     return rows, verdicts
 
 
+def skipped_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(landing rows, rejected lines) of the files that the ingest skips for a rejected line.
+
+    The rows are those of all their good lines. A rejected line has file_id, line_no, reason and its text.
+    """
+    skipped = file_verdicts(checked).where("rejected_lines > 0").select("file_id")
+    lines = checked.where(~F.col("__header")).join(skipped, "file_id", "left_semi")
+    good = lines.where("reason is null").select(*typed_columns(LANDING_SCHEMA, fill_brand=True))
+    return good, lines.where("reason is not null").select("file_id", "line_no", "reason", "line")
+
+
 def header_by_line_no(line_no: str = "line_no") -> Column:
     return F.col(line_no) == 1
