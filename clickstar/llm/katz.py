@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shipped = counts.where(F.col("n") >= max(1, total * SHIPPED_SHARE)).toArrow()
     shared = source.sparkSession.sparkContext.broadcast(_Counts(shipped["word"].to_numpy(), shipped["n"].to_numpy()))
+    # From here on frequent words have small numbers, which take up less of every table and shuffle than codes do.
+    counts = cut_lineage(counts.mapInArrow(lambda b: _numbered(b, shared.value), "word long, n long"))
     scored = source.mapInArrow(
         lambda b: _score(b, shared.value), "id long, held_out boolean, text_code long, n_tokens long, n_known long, base double, tail array<long>"
     )
@@ -62,10 +65,11 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         .agg(F.count("n").alias("tail_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("tail_base"))
     )
 
-    model = backoff_model(train, counts)
+    model = backoff_model(train, counts, shared)
     triple = "text_code long, first long, second long, word long"
-    learned = train.mapInArrow(_triples, triple).join(model.triples, ["first", "second", "word"]).select("text_code", F.log10("p3").alias("log_p"))
-    others = log_probabilities(source.where("held_out").select("text").mapInArrow(_triples, triple), model).select("text_code", "log_p")
+    triples_of = lambda docs: docs.mapInArrow(lambda b: _triples(b, shared.value), triple)
+    learned = triples_of(train).join(model.triples, ["first", "second", "word"]).select("text_code", F.log10("p3").alias("log_p"))
+    others = log_probabilities(triples_of(source.where("held_out").select("text")), model).select("text_code", "log_p")
     # Copies of a text have one code, and the same mean.
     means = learned.unionByName(others).groupBy("text_code").agg(F.avg("log_p").alias("mean"))
     return scored.join(tail, "row", "left").join(means, "text_code", "left").select(
@@ -77,13 +81,16 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     )
 
 
-def backoff_model(train: DataFrame, counts: DataFrame) -> BackoffModel:
-    """Learn from the column ``text`` of ``train``; ``counts`` has its words with their numbers."""
+def backoff_model(train: DataFrame, counts: DataFrame, frequent: Broadcast[_Counts] | None = None) -> BackoffModel:
+    """Learn from the column ``text`` of ``train``; ``counts`` has its words with how often each occurs.
+
+    A word is its code, or a small number if it is among the ``frequent`` ones.
+    """
     total, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     unseen = min(max(once, 1) / max(total, 1), 0.5)
     words = counts.select("word", (F.col("n") * ((1 - unseen) / max(total, 1))).alias("p1"))
 
-    triples = train.mapInArrow(_count_triples, "first long, second long, word long, n long").groupBy("first", "second", "word").agg(F.sum("n").alias("n"))
+    triples = train.mapInArrow(lambda b: _count_triples(b, frequent.value if frequent else _Counts(*np.empty((2, 0), np.int64))), "first long, second long, word long, n long").groupBy("first", "second", "word").agg(F.sum("n").alias("n"))
     triples = _stored(triples, "triples")
     pairs = _discounted(_stored(triples.groupBy("second", "word").agg(F.sum("n").alias("n")), "pairs"))
     after_word = _stored(_left_over(pairs.join(words, "word"), ["second"], "p1", "left1"), "after-word")
@@ -168,11 +175,20 @@ class _Places(dict):
         self[word] = at = at if known else ~code
         return at
 
-    def of(self, text: bytes) -> np.ndarray:
-        words = [*text.lower().split(), b""]
+    def of(self, text: bytes, before: tuple[bytes, ...] = ()) -> np.ndarray:
+        words = [*before, *text.lower().split(), b""]
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+def _numbered(batches: Iterator[pa.RecordBatch], model: _Counts) -> Iterator[pa.RecordBatch]:
+    """The counts with small numbers, below zero, in place of the codes of the model's words."""
+    for batch in batches:
+        codes = batch.column(0).to_numpy()
+        at = np.searchsorted(model.words, codes)
+        known = np.append(model.words, -1)[at] == codes
+        yield pa.RecordBatch.from_arrays([pa.array(np.where(known, ~at, codes)), *batch.columns[1:]], batch.schema.names)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
     for batch in batches:
@@ -182,32 +198,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _token_triples(some: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of each token of the texts and the two before it, and the number of tokens of each text.
+def _token_triples(some: list[bytes], places: _Places) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of each token of the texts and the two before it, and the number of tokens of each text.
 
     A space, which no word holds, stands twice before each text; the empty word ends it.
     """
-    found = [codes.of([b" ", b" ", *text.lower().split(), b""]) >> np.uint64(1) for text in some]
+    found = [~places.of(text, (b" ", b" ")) for text in some]
     return np.concatenate([np.lib.stride_tricks.sliding_window_view(x, 3) for x in found]), np.array([x.size - 2 for x in found])
 
 
-def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = WordCodes()
+def _triples(batches: Iterator[pa.RecordBatch], model: _Counts) -> Iterator[pa.RecordBatch]:
+    places = _Places(model)
     for batch in batches:
         for some in pieces(texts(batch, "text"), _BYTES):
-            found, sizes = _token_triples(some, codes)
+            found, sizes = _token_triples(some, places)
             keys = np.repeat(np.array([_text_code(t) for t in some]), sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(c.astype(np.int64)) for c in found.T)], ["text_code", "first", "second", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(c) for c in found.T.copy())], ["text_code", "first", "second", "word"])
 
 
-def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = WordCodes()
+def _count_triples(batches: Iterator[pa.RecordBatch], model: _Counts) -> Iterator[pa.RecordBatch]:
+    places = _Places(model)
     for batch in batches:
         for some in pieces(texts(batch, "text"), _BYTES):
-            found, _ = _token_triples(some, codes)
-            flat = windows(found.ravel(), 3)[::3]
+            found, _ = _token_triples(some, places)
+            flat = windows(found.ravel().view(np.uint64), 3)[::3]
             _, first, n = np.unique(flat, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in found[first].T), pa.array(n)], ["first", "second", "word", "n"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in found[first].T.copy()), pa.array(n)], ["first", "second", "word", "n"])
 
 
 def _text_code(text: bytes) -> int:
