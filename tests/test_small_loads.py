@@ -1,9 +1,12 @@
 """What a load writes follows the size of its rows, not the session's number of partitions. The rows are made up."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from clickstar.operators.keys import assign_keys
-from clickstar.session import setting
+from clickstar.session import list_files, setting
+from clickstar.sources import csv_stage
 
 
 def test_few_new_keys_lie_in_few_partitions(spark):
@@ -13,3 +16,11 @@ def test_few_new_keys_lie_in_few_partitions(spark):
         rows = keyed.orderBy("key").collect()
     assert [r.key for r in rows] == list(range(8, 58))
     assert [r.name for r in rows] == sorted(str(n) for n in range(50))
+
+
+def test_inferred_types_fit_all_files(spark, tmp_path):
+    for n, values in enumerate((["1,x,", '2,"a ""b""\n c",2.5'], ["3000000000,,7"], [])):
+        (tmp_path / f"{n}.csv").write_text("\n".join(["id,name,price", *values, ""]))
+    found = csv_stage.read_raw(spark, f"{tmp_path}/*.csv")
+    assert found.dtypes == [("id", "bigint"), ("name", "string"), ("price", "double")]
+    assert sorted(map(tuple, found.collect())) == [(1, "x", None), (2, 'a "b"\n c', 2.5), (3000000000, None, 7.0)]
