@@ -18,6 +18,14 @@ def test_few_new_keys_lie_in_few_partitions(spark):
     assert [r.name for r in rows] == sorted(str(n) for n in range(50))
 
 
+def test_a_long_run_folder_is_split_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_stage, "RUN_FILE_ROWS", 10)
+    rows = spark.range(35).select(F.concat(F.lit("a\nb"), "id").alias("text")).coalesce(1)
+    folder = csv_stage.write_run(rows, str(tmp_path), dt.datetime(2024, 1, 1))
+    assert len([f for f in list_files(spark, folder) if f.endswith(".csv")]) == 4
+    assert csv_stage.read_raw(spark, folder).distinct().count() == 35
+
+
 def test_inferred_types_fit_all_files(spark, tmp_path):
     for n, values in enumerate((["1,x,", '2,"a ""b""\n c",2.5'], ["3000000000,,7"], [])):
         (tmp_path / f"{n}.csv").write_text("\n".join(["id,name,price", *values, ""]))
