@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickstar.operators.keys import assign_keys
-from clickstar.session import list_files, setting
+from clickstar.session import list_files, lists_many_files, setting
 from clickstar.sources import csv_stage
 
 
@@ -32,3 +32,16 @@ def test_inferred_types_fit_all_files(spark, tmp_path):
     found = csv_stage.read_raw(spark, f"{tmp_path}/*.csv")
     assert found.dtypes == [("id", "bigint"), ("name", "string"), ("price", "double")]
     assert sorted(map(tuple, found.collect())) == [(1, "x", None), (2, 'a "b"\n c', 2.5), (3000000000, None, 7.0)]
+
+
+def test_a_pattern_of_many_files_is_listed_by_few_tasks(spark, tmp_path):
+    for n in range(200):
+        (tmp_path / f"{n}.txt").write_text(f"{n}")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    found = lists_many_files(lambda spark: spark.read.text(f"{tmp_path}/*.txt"))(spark)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert found.count() == 200
