@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.keys import assign_keys
 from clickstar.session import list_files, lists_many_files, setting
-from clickstar.sources import csv_stage
+from clickstar.sources import csv_stage, exports
 
 
 def test_few_new_keys_lie_in_few_partitions(spark):
@@ -45,3 +45,21 @@ def test_a_pattern_of_many_files_is_listed_by_few_tasks(spark, tmp_path):
     context.setLocalProperty("spark.jobGroup.id", None)
     assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
     assert found.count() == 200
+
+
+def _plan(rows, capsys):
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out
+
+
+def test_each_export_line_is_parsed_once(spark, capsys):
+    line = "2024-01-01 00:00:00 UTC,view,1,2,,acme,1.5,3,s"
+    lines = spark.createDataFrame([(line,), (None,), ("",), ("1,2",), ('\ufeff,"",,,,"a,""b""",,,\r',)], "line string")
+    checked = exports.validate(lines)
+    assert _plan(checked, capsys).count("from_csv") == 1
+    found = {r.line: (r.reason, r["__val_event_type"], r["__val_brand"]) for r in checked.collect()}
+    assert found[line] == (None, "view", "acme")
+    assert found[""][0] == found["1,2"][0] == "field_count"
+    assert found[None] == (None, None, None)
+    assert found[lines.collect()[4].line] == (None, None, 'a,"b"')
