@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clickstar.operators.dimensions import dimension_additions
 from clickstar.operators.keys import assign_keys
+from clickstar.schemas import CATEGORY, PRODUCT
 from clickstar.session import list_files, lists_many_files, setting
 from clickstar.sources import csv_stage, exports
 
@@ -63,3 +65,15 @@ def test_each_export_line_is_parsed_once(spark, capsys):
     assert found[""][0] == found["1,2"][0] == "field_count"
     assert found[None] == (None, None, None)
     assert found[lines.collect()[4].line] == (None, None, 'a,"b"')
+
+
+def test_a_dimension_merge_reads_its_batch_once(spark, tmp_path, capsys):
+    rows = [(1, None, 1), (1, None, 2), (None, 5, 2), (None, 5, 3), (2, 5, 3), (None, 6, 3)]
+    spark.createDataFrame(rows, "product_id long, category_id long, load_id long").write.parquet(f"{tmp_path}/batch")
+    batch = spark.read.parquet(f"{tmp_path}/batch")
+    existing = spark.createDataFrame([(None, 5)], "product_id long, category_id long")
+    added = dimension_additions(existing, batch, PRODUCT)
+    assert _plan(added, capsys).count("FileScan") == 1
+    by_load = lambda found: sorted(map(tuple, found.collect()), key=str)
+    assert by_load(added) == [(1, 1), (2, 3), (None, 2), (None, 3)]
+    assert by_load(dimension_additions(existing, batch, CATEGORY)) == [(6, 3), (None, 1), (None, 2)]
