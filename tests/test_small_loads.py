@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.dimensions import dimension_additions
 from clickstar.operators.keys import assign_keys
-from clickstar.schemas import CATEGORY, PRODUCT
+from clickstar.schemas import CATEGORY, PRODUCT, STAGE_TEXT_SCHEMA
 from clickstar.session import list_files, lists_many_files, setting
 from clickstar.sources import csv_stage, exports
+from clickstar.streaming.ingest import judge_stage_rows
 
 
 def test_few_new_keys_lie_in_few_partitions(spark):
@@ -77,3 +78,13 @@ def test_a_dimension_merge_reads_its_batch_once(spark, tmp_path, capsys):
     by_load = lambda found: sorted(map(tuple, found.collect()), key=str)
     assert by_load(added) == [(1, 1), (2, 3), (None, 2), (None, 3)]
     assert by_load(dimension_additions(existing, batch, CATEGORY)) == [(6, 3), (None, 1), (None, 2)]
+
+
+def test_landing_rows_are_read_apart_from_the_search_for_rejected_files(spark, capsys):
+    good = {"product_id": "1", "price": "2.5"}
+    rows = [("a", None, *(good.get(c) for c in STAGE_TEXT_SCHEMA.names)), ("b", None, *({"price": "x"}.get(c) for c in STAGE_TEXT_SCHEMA.names))]
+    batch = spark.createDataFrame(rows, "__file string, __bad_record string, " + ", ".join(f"{c} string" for c in STAGE_TEXT_SCHEMA.names))
+    landed, rejected = judge_stage_rows(batch)
+    assert "Aggregate" not in _plan(landed, capsys)
+    assert [(r["__file"], r.product_id, r.price) for r in landed.collect()] == [("a", 1, 2.5)]
+    assert [tuple(r) for r in rejected.collect()] == [("b", 1)]
