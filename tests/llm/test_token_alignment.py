@@ -2,15 +2,18 @@
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from clickstar.llm import token_alignment
-from clickstar.llm.token_alignment import align_tokenizers, merge_path, overlaps
+from clickstar.llm.token_alignment import align_tokenizers, merge_path, overlaps, packed_ids
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -78,3 +81,18 @@ def test_pieces_of_any_size_give_the_same_overlaps(piece):
 
 def test_an_empty_table_has_no_alignment(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
+
+
+def test_tokenising_many_texts_holds_few_ids_at_a_time():
+    files, kinds = (Path(FILES[0]).read_text(encoding="utf-8"), Path(FILES[1]).read_bytes()), (np.dtype("u2"), np.dtype("u2"))
+    batch = lambda n: pa.RecordBatch.from_pydict({"id": list(range(n)), "text": ["zqx vbk 12 " * 100] * n})
+    list(packed_ids([batch(1)], files, kinds))
+    many = batch(500)
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in packed_ids([many], files, kinds))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 500
+    assert peak < 10 * many.nbytes
