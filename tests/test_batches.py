@@ -1,10 +1,13 @@
-"""Which load takes the rows of each file."""
+"""Which load takes the rows of each file. The rows are made up."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
+from clickstar.jobs import schedule
 from clickstar.plans.batches import attach_loads
+from clickstar.schemas import LANDING_SCHEMA
 
 START = dt.datetime(2024, 1, 1)
 
@@ -17,3 +20,21 @@ def test_rows_get_their_files_load_without_being_moved(spark):
     found = attach_loads(rows, files.union(late), runs)
     assert sorted((r.text, r.load_id) for r in found.collect()) == [("a", 1), ("a", 1), ("b", 3), ("c", None), ("d", None)]
     assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reconciling_loads_prepares_their_batches_once(spark, monkeypatch):
+    at = START + dt.timedelta(days=1)
+    row = {"event_time": START, "event_type": "view", "product_id": 1, "category_id": 2, "brand": "runail", "price": 3.5, "user_id": 4, "user_session": "s"}
+    rows = [tuple({**row, **other}[name] for name in LANDING_SCHEMA.names) + (1, at) for other in ({}, {"user_id": None})]
+    schema = StructType([*LANDING_SCHEMA.fields, StructField("load_id", LongType()), StructField("loaded_at", TimestampNTZType())])
+    prepared = []
+
+    def batches(*_):
+        prepared.append(spark.createDataFrame(rows, schema))
+        return prepared[-1]
+
+    monkeypatch.setattr(schedule, "schedule_batches", batches)
+    monkeypatch.setattr(schedule, "load_runs", lambda *_: spark.createDataFrame([(1, at), (2, at)], "load_id long, run_at timestamp_ntz"))
+    found = schedule.load_reconciliation(spark, "").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2, 1, 1, 1), (2, 0, 0, 0, 0)]
+    assert len(prepared) == 1
