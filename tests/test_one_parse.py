@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from clickstar.jobs.reports import category_tree_sales
+from clickstar.jobs.reports import category_tree_sales, skipped_export_recovery
 from clickstar.jobs.schedule import late_events_by_load
 from clickstar.sources import exports
 
@@ -33,6 +33,7 @@ def folder(spark, tmp_path):
     [
         (late_events_by_load, [(1, 2, 0, 0)]),
         (category_tree_sales, [("a", 1, 2, 3.5, 2), ("a.b", 2, 1, 2.5, 1), ("a.c", 2, 1, 1.0, 1), (None, 0, 0, 0.0, 0)]),
+        (skipped_export_recovery, None),
     ],
 )
 def test_jobs_check_the_export_lines_once(spark, folder, monkeypatch, job, expected):
