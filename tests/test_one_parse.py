@@ -7,6 +7,7 @@ import pytest
 from clickstar.jobs.reports import category_tree_sales, skipped_export_recovery
 from clickstar.jobs.schedule import late_events_by_load
 from clickstar.sources import exports
+from clickstar.sources.csv_stage import conform
 
 DAY = dt.datetime(2024, 1, 2)
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
@@ -50,3 +51,10 @@ def test_landed_rows_need_no_second_parse(spark):
     assert all("from_csv" not in df._jdf.queryExecution().toString().lower() and "csvtostructs" not in df._jdf.queryExecution().toString().lower() for df in (rows, verdicts))
     assert [r.product_id for r in rows.collect()] == [1]
     assert {r.file_id: (r.rejected_lines, r.first_reason, r.loaded) for r in verdicts.collect()} == {2: (0, None, True), 3: (1, "field_count", False)}
+
+
+def test_a_staged_time_is_parsed_once(spark):
+    texts = spark.createDataFrame([("2024-01-01T10:00:00 UTC", "view", " 1 ", "2", "x", "1.5", "7", "s"), (None,) * 8], ", ".join(f"c{i} string" for i in range(8)))
+    typed = conform(texts)
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("( UTC)?$") == 1
+    assert {tuple(r) for r in typed.collect()} == {(dt.datetime(2024, 1, 1, 10), "view", 1, 2, "x", 1.5, 7, "s"), (None,) * 8}
